@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from claimsight.functions.maps import feature_map
 from claimsight.operators.claims import decode_claims, member_year_features
 from claimsight.operators.merge import merge_keyed, read_keyed, write_keyed
-from claimsight.plans import inputs
+from claimsight.plans import inputs, sqlparts
 from claimsight.sources.storage import work_path
 from claimsight.specs import CLAIM_FEATURES, SERVICE_YEAR_CALENDAR
 
@@ -114,3 +114,43 @@ def member_year_features_upsert(
     recomputed = as_map(claims.join(touched, KEYS, "left_semi"))
     merge_keyed(table, staging, recomputed, KEYS, buckets)
     return read_keyed(spark, table)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL over the raw tables, stating what the jobs above return.
+
+_CLOSE = "CASE Year " + " ".join(
+    f"WHEN '{label}' THEN TIMESTAMPTZ '{cal + 1}-04-01 00:00:00+00'"
+    for label, cal in SERVICE_YEAR_CALENDAR.items()
+) + " END"
+_LATE = f"coalesce(received_at >= {_CLOSE}, false)"
+
+LATE_CLAIMS_BY_YEAR_SQL = f"""SELECT Year, count(*) AS claim_lines, count(*) FILTER (WHERE {_LATE}) AS late_lines,
+       count(*) FILTER (WHERE {_LATE}) / count(*) AS late_share,
+       count(DISTINCT MemberID) FILTER (WHERE {_LATE}) AS member_years_late
+FROM claims GROUP BY Year"""
+
+
+def _restatement_sql() -> str:
+    decoded = sqlparts.decoded_claims_cte()
+    full = sqlparts.claim_features_cte().replace("claim_features AS", "full_f AS", 1)
+    on_time = sqlparts.claim_features_cte("on_time_lines").replace("claim_features AS", "on_time_f AS", 1)
+    doubles = {n for n in CLAIM_FEATURES if n.endswith(("_ave", "_stdev"))}
+
+    def cmp(n):
+        if n in doubles:
+            return f"printf('%.8e', a.{n}) IS DISTINCT FROM printf('%.8e', b.{n})"
+        return f"a.{n} IS DISTINCT FROM b.{n}"
+
+    differs = " OR ".join(cmp(n) for n in CLAIM_FEATURES)
+    return f"""WITH {decoded},
+on_time_lines AS (SELECT * FROM decoded WHERE NOT {_LATE}),
+{full}, {on_time}
+SELECT a.Year, count(*) AS member_years,
+       count(*) FILTER (WHERE b.MemberID IS NOT NULL AND ({differs})) AS restated,
+       count(*) FILTER (WHERE b.MemberID IS NULL) AS only_late
+FROM full_f a LEFT JOIN on_time_f b ON a.MemberID = b.MemberID AND a.Year = b.Year
+GROUP BY a.Year"""
+
+
+LATE_CLAIMS_FEATURE_RESTATEMENT_SQL = _restatement_sql()

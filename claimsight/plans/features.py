@@ -24,7 +24,7 @@ from claimsight.operators.matrix import (
     sort_rows,
     training_rows,
 )
-from claimsight.plans import inputs
+from claimsight.plans import inputs, sqlparts
 from claimsight.sources.storage import (
     export_csv,
     export_parquet,
@@ -34,6 +34,11 @@ from claimsight.sources.storage import (
 )
 from claimsight.specs import (
     CLAIM_FEATURES,
+    DEMOGRAPHIC_FEATURES,
+    DRUG_COUNT_CAP,
+    DRUG_FEATURES,
+    LAB_COUNT_CAP,
+    LAB_FEATURES,
     MATRIX_FEATURES,
     MODEL_FEATURES,
     SPINE_COLUMNS,
@@ -287,3 +292,129 @@ def widen_matrix(df: DataFrame) -> DataFrame:
     """Map-form matrix rows laid out wide again (143 columns)."""
     return widen(df, "features", MATRIX_FEATURES, SPINE_COLUMNS)
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL over the raw tables, stating what the jobs above return.
+
+_DECODED = sqlparts.decoded_claims_cte()
+_DRUGS = sqlparts.month_features_cte(
+    "drug_features", "drug_count", "DrugCount", DRUG_COUNT_CAP, "drugCount", "drugcount_months"
+)
+_LABS = sqlparts.month_features_cte(
+    "lab_features", "lab_count", "LabCount", LAB_COUNT_CAP, "labCount", "labcount_months"
+)
+
+CLAIMS_DECODED_SQL = f"WITH {_DECODED} SELECT * FROM decoded"
+
+CLAIMS_SUMMARY_FEATURES_SQL = f"""WITH {_DECODED}
+SELECT MemberID, Year,
+  {sqlparts.summary_aggregates()}
+FROM decoded GROUP BY MemberID, Year"""
+
+
+def _slot_sql(kind: str) -> str:
+    return f"""SELECT MemberID, Year,
+  {sqlparts.slot_aggregates(kind)}
+FROM claims GROUP BY MemberID, Year"""
+
+
+CLAIMS_CONDITION_COUNTS_SQL = _slot_sql("condition")
+CLAIMS_SPECIALTY_COUNTS_SQL = _slot_sql("specialty")
+CLAIMS_PROCEDURE_COUNTS_SQL = _slot_sql("procedure")
+CLAIMS_PLACE_COUNTS_SQL = _slot_sql("place")
+
+CLAIMS_MEMBER_YEAR_FEATURES_SQL = f"""WITH {_DECODED}, {sqlparts.claim_features_cte()}
+SELECT MemberID, Year, {sqlparts.feature_map(CLAIM_FEATURES)} AS features FROM claim_features"""
+
+DRUG_MEMBER_YEAR_FEATURES_SQL = f"WITH {_DRUGS} SELECT * FROM drug_features"
+LAB_MEMBER_YEAR_FEATURES_SQL = f"WITH {_LABS} SELECT * FROM lab_features"
+
+MEMBER_DEMOGRAPHIC_FEATURES_SQL = sqlparts.demographics_select()
+
+LABEL_SPINE_SQL = f"WITH {sqlparts.spine_cte()} SELECT * FROM spine"
+
+STAGE_CLAIMS_SQL = f"""SELECT MemberID, ProviderID, Vendor, PCP, Year, Specialty, PlaceSvc, PayDelay,
+  LengthOfStay, DSFS, PrimaryConditionGroup, CharlsonIndex, ProcedureGroup,
+  CAST({sqlparts.int_text('SupLOS', 'SMALLINT')} AS SMALLINT) AS SupLOS, received_at
+FROM claims"""
+
+STAGE_DRUG_COUNT_SQL = f"""SELECT MemberID, Year, DSFS, DrugCount,
+  {sqlparts.top_coded('DrugCount', DRUG_COUNT_CAP)} AS DrugCountI FROM drug_count"""
+
+STAGE_LAB_COUNT_SQL = f"""SELECT MemberID, Year, DSFS, LabCount,
+  {sqlparts.top_coded('LabCount', LAB_COUNT_CAP)} AS LabCountI FROM lab_count"""
+
+STAGE_OUTCOMES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS source, MemberID,
+  CAST({sqlparts.int_text('ClaimsTruncated', 'SMALLINT')} AS SMALLINT) AS ClaimsTruncated,
+  CAST({sqlparts.int_text('DaysInHospital', 'SMALLINT')} AS SMALLINT) AS DaysInHospital FROM {t}"""
+    for t in ("days_y2", "days_y3", "days_y4")
+)
+
+_MATRIX = f"""WITH {_DECODED}, {sqlparts.claim_features_cte()}, {_DRUGS}, {_LABS}, {sqlparts.spine_cte()},
+demographics AS ({sqlparts.demographics_select()}),
+matrix AS (
+  SELECT s.*, {', '.join(f'm.{n}' for n in DEMOGRAPHIC_FEATURES)},
+         {', '.join(f'c.{n}' for n in CLAIM_FEATURES)},
+         {', '.join(f'd.{n}' for n in DRUG_FEATURES)},
+         {', '.join(f'l.{n}' for n in LAB_FEATURES)},
+         CAST(l.labCount_max IS NULL AS INTEGER) AS labNULL,
+         CAST(d.drugCount_max IS NULL AS INTEGER) AS drugNULL
+  FROM spine s
+  LEFT JOIN demographics m ON s.MemberID_mm = m.MemberID
+  LEFT JOIN claim_features c ON s.MemberID_mm = c.MemberID AND s.YEAR_mm = c.Year
+  LEFT JOIN drug_features d ON s.MemberID_mm = d.MemberID AND s.YEAR_mm = d.Year
+  LEFT JOIN lab_features l ON s.MemberID_mm = l.MemberID AND s.YEAR_mm = l.Year
+)"""
+
+FEATURE_MATRIX_SQL = f"""{_MATRIX}
+SELECT MemberID_mm, YEAR_mm, ClaimsTruncated, DaysInHospital, trainset,
+       {sqlparts.feature_map(MATRIX_FEATURES)} AS features
+FROM matrix"""
+
+TRAINING_ROWS_EXPORT_SQL = FEATURE_MATRIX_SQL + " WHERE trainset = 1"
+TRAINING_ROWS_IN_ORDER_SQL = TRAINING_ROWS_EXPORT_SQL + " ORDER BY YEAR_mm, MemberID_mm"
+
+MATRIX_ROW_COUNTS_SQL = f"""WITH {sqlparts.spine_cte()}
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE trainset = 1) AS training_rows,
+       count(*) FILTER (WHERE trainset = 0) AS scoring_rows FROM spine"""
+
+TRAINING_LABEL_SUMMARY_SQL = f"""WITH {sqlparts.spine_cte()}
+SELECT count(DaysInHospital) AS label_count, CAST(avg(DaysInHospital) AS DOUBLE) AS label_mean,
+       CASE WHEN count(DaysInHospital) >= 2 THEN stddev_samp(DaysInHospital) END AS label_stddev,
+       CAST(min(DaysInHospital) AS INTEGER) AS label_min, CAST(max(DaysInHospital) AS INTEGER) AS label_max
+FROM spine WHERE trainset = 1"""
+
+MEMBER_YEAR_CLAIMS_NEXT_YEAR_DAYS_SQL = f"""WITH {_DECODED}, {sqlparts.spine_cte()},
+s AS (SELECT MemberID, Year, {sqlparts.summary_aggregates()} FROM decoded GROUP BY MemberID, Year)
+SELECT sp.MemberID_mm, sp.YEAR_mm, sp.DaysInHospital, s.no_Claims, s.PayDelay_max, s.PayDelay_min,
+       s.PayDelay_ave, s.PayDelay_stdev
+FROM spine sp LEFT JOIN s ON sp.MemberID_mm = s.MemberID AND sp.YEAR_mm = s.Year"""
+
+FEATURE_COLUMN_PROFILE_SQL = f"""{_MATRIX}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{n}' AS column_name, count({n}) AS non_null, count(*) - count({n}) AS nulls,
+       CAST(min({n}) AS DOUBLE) AS min_value, CAST(max({n}) AS DOUBLE) AS max_value,
+       CAST(avg({n}) AS DOUBLE) AS mean_value FROM matrix"""
+    for n in MODEL_FEATURES
+)
+
+LABEL_FEATURE_COVERAGE_SQL = f"""WITH {sqlparts.spine_cte()},
+c AS (SELECT DISTINCT MemberID, Year FROM claims),
+d AS (SELECT DISTINCT MemberID, Year FROM drug_count),
+l AS (SELECT DISTINCT MemberID, Year FROM lab_count),
+m AS (SELECT DISTINCT MemberID FROM members),
+f AS (
+  SELECT s.YEAR_mm, m.MemberID IS NOT NULL AS hm, c.MemberID IS NOT NULL AS hc,
+         d.MemberID IS NOT NULL AS hd, l.MemberID IS NOT NULL AS hl
+  FROM spine s
+  LEFT JOIN m ON s.MemberID_mm = m.MemberID
+  LEFT JOIN c ON s.MemberID_mm = c.MemberID AND s.YEAR_mm = c.Year
+  LEFT JOIN d ON s.MemberID_mm = d.MemberID AND s.YEAR_mm = d.Year
+  LEFT JOIN l ON s.MemberID_mm = l.MemberID AND s.YEAR_mm = l.Year
+)
+SELECT YEAR_mm, count(*) AS spine_rows, count(*) FILTER (WHERE hm) AS with_member,
+       count(*) FILTER (WHERE hc) AS with_claims, count(*) FILTER (WHERE hd) AS with_drugs,
+       count(*) FILTER (WHERE hl) AS with_labs, count(*) FILTER (WHERE hm AND hc AND hd AND hl) AS with_all
+FROM f GROUP BY YEAR_mm"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.functions.text import is_digits
-from claimsight.plans import inputs
+from claimsight.plans import inputs, sqlparts
 from claimsight.sources.storage import work_path
 from claimsight.specs import (
     AGE_INDICATORS,
@@ -38,9 +38,8 @@ def _one_of(values) -> callable:
 
 
 def _pay_delay_ok(c: Column) -> Column:
-    return (c == F.lit(f"{PAY_DELAY_CAP}+")) | (
-        is_digits(c) & (c.try_cast("decimal(38,0)") < PAY_DELAY_CAP)
-    )
+    below_cap = F.coalesce(c.try_cast("decimal(38,0)") < PAY_DELAY_CAP, F.lit(False))
+    return (c == F.lit(f"{PAY_DELAY_CAP}+")) | (is_digits(c) & below_cap)
 
 
 # Column -> predicate on a non-NULL value that is true when it is accepted.
@@ -202,3 +201,92 @@ def outcome_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
             ).select(F.lit(source).alias("source"), "*")
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL over the raw tables, stating what the jobs above return.
+
+
+def _accepted_sql(name: str) -> str:
+    col = name
+    digits = f"regexp_full_match({col}, '[0-9]+')"
+
+    def one_of(values):
+        return f"{col} IN ({', '.join(sqlparts.q(v) for v in values if v is not None)})"
+
+    rules = {
+        "MemberID": "true",
+        "ProviderID": digits,
+        "Vendor": digits,
+        "PCP": digits,
+        "Year": one_of(SERVICE_YEARS),
+        "Specialty": one_of(SPECIALTY_SLOTS),
+        "PlaceSvc": one_of(PLACE_SLOTS),
+        "PayDelay": f"({col} = '{PAY_DELAY_CAP}+' OR ({digits} AND coalesce(TRY_CAST({col} AS DECIMAL(38,0)) < {PAY_DELAY_CAP}, false)))",
+        "LengthOfStay": one_of(LOS_BANDS),
+        "DSFS": one_of(DSFS_BANDS),
+        "PrimaryConditionGroup": one_of(CONDITION_SLOTS),
+        "CharlsonIndex": one_of(CHARLSON_BANDS),
+        "ProcedureGroup": one_of(PROCEDURE_SLOTS),
+        "SupLOS": one_of(["0", "1"]),
+    }
+    return rules[name]
+
+
+def _invalid_sql(name: str) -> str:
+    return f"({name} IS NOT NULL AND NOT ({_accepted_sql(name)}))"
+
+
+CLAIMS_VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{n}' AS column_name, count(*) AS "rows", count(*) FILTER (WHERE {n} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {_invalid_sql(n)}) AS invalid,
+       count(DISTINCT CASE WHEN {_invalid_sql(n)} THEN CAST({n} AS VARCHAR) END) AS distinct_invalid
+FROM claims"""
+    for n in CHECKED_CLAIM_COLUMNS
+)
+
+CLAIMS_QUARANTINE_SQL = f"""WITH r AS (
+  SELECT *, CASE {' '.join(f"WHEN {_invalid_sql(n)} THEN '{n}'" for n in CHECKED_CLAIM_COLUMNS)} END AS reason
+  FROM claims)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+DUPLICATE_CLAIM_LINES_SQL = f"""SELECT {', '.join(CLAIMS_COLUMNS)}, count(*) AS copies
+FROM claims GROUP BY {', '.join(CLAIMS_COLUMNS)} HAVING count(*) >= 2"""
+
+ORPHAN_MEMBER_IDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS source, t.MemberID, count(*) AS "rows"
+FROM {t} t LEFT JOIN (SELECT DISTINCT MemberID FROM members) m ON t.MemberID = m.MemberID
+WHERE m.MemberID IS NULL GROUP BY t.MemberID"""
+    for t in ("claims", "drug_count", "lab_count", "days_y2", "days_y3", "days_y4")
+)
+
+_DAY_TEXTS = ", ".join(f"'{d}'" for d in range(16))
+
+OUTCOME_VALIDATION_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS source, count(*) AS "rows", count(DISTINCT MemberID) AS distinct_members,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT MemberID, ClaimsTruncated, DaysInHospital FROM {t})) AS repeated_rows,
+       (SELECT count(*) FROM (SELECT MemberID FROM (SELECT DISTINCT MemberID, ClaimsTruncated, DaysInHospital FROM {t})
+                              GROUP BY MemberID HAVING count(*) >= 2)) AS conflicting_members,
+       count(*) FILTER (WHERE ClaimsTruncated IS NULL OR ClaimsTruncated NOT IN ('0', '1')) AS bad_truncated,
+       count(*) FILTER (WHERE {"DaysInHospital IS NOT NULL" if t == "days_y4" else f"DaysInHospital IS NULL OR DaysInHospital NOT IN ({_DAY_TEXTS})"}) AS bad_days
+FROM {t}"""
+    for t in ("days_y2", "days_y3", "days_y4")
+)
+
+_AGES = ", ".join(sqlparts.q(v) for _, v in AGE_INDICATORS if v is not None)
+
+MEMBERS_VALIDATION_REPORT_SQL = f"""WITH ids AS (SELECT MemberID, count(*) AS n FROM members GROUP BY MemberID)
+SELECT 'MemberID' AS column_name, sum(n) AS "rows", coalesce(sum(n) FILTER (WHERE MemberID IS NULL), 0) AS nulls,
+       coalesce(sum(n) FILTER (WHERE MemberID IS NOT NULL AND n > 1), 0) AS invalid,
+       count(*) FILTER (WHERE MemberID IS NOT NULL AND n > 1) AS distinct_invalid
+FROM ids
+UNION ALL
+SELECT 'AgeAtFirstClaim', count(*), count(*) FILTER (WHERE AgeAtFirstClaim IS NULL),
+       count(*) FILTER (WHERE AgeAtFirstClaim NOT IN ({_AGES})),
+       count(DISTINCT AgeAtFirstClaim) FILTER (WHERE AgeAtFirstClaim NOT IN ({_AGES}))
+FROM members
+UNION ALL
+SELECT 'Sex', count(*), count(*) FILTER (WHERE Sex IS NULL),
+       count(*) FILTER (WHERE Sex NOT IN ('M', 'F')),
+       count(DISTINCT Sex) FILTER (WHERE Sex NOT IN ('M', 'F'))
+FROM members"""

@@ -15,8 +15,15 @@ from pyspark.sql import functions as F
 from claimsight.functions.text import charlson_score, stay_days, top_coded
 from claimsight.operators.matrix import training_rows
 from claimsight.operators.ranking import broadcast_if_small, top_k
-from claimsight.plans import inputs
-from claimsight.specs import PAY_DELAY_CAP, SERVICE_YEARS
+from claimsight.plans import inputs, sqlparts
+from claimsight.specs import (
+    CHARLSON_BANDS,
+    DRUG_COUNT_CAP,
+    LAB_COUNT_CAP,
+    LOS_BANDS,
+    PAY_DELAY_CAP,
+    SERVICE_YEARS,
+)
 
 # --------------------------------------------------------------------------
 # Code dictionaries
@@ -365,3 +372,138 @@ def comorbidity_next_year_days(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("YEAR_mm", "CharlsonIndexI_max")
         .agg(F.count(F.lit(1)).alias("rows"), F.avg(days).cast("double").alias("days_mean"))
     )
+
+
+# --------------------------------------------------------------------------
+# Reference SQL over the raw tables, stating what the jobs above return.
+
+_PAY_DELAY = sqlparts.top_coded("PayDelay", PAY_DELAY_CAP)
+_SPINE = sqlparts.spine_cte()
+
+
+def _code_summary_sql(code_col: str, dictionary: str) -> str:
+    return f"""SELECT c.Year, c.{code_col}, count(*) AS claim_lines, count(DISTINCT c.MemberID) AS members,
+       any_value(d.Description) AS Description
+FROM claims c LEFT JOIN {dictionary} d ON c.{code_col} = d.{code_col}
+GROUP BY c.Year, c.{code_col}"""
+
+
+CONDITION_CLAIM_SUMMARY_SQL = _code_summary_sql("PrimaryConditionGroup", "condition_codes")
+PROCEDURE_CLAIM_SUMMARY_SQL = _code_summary_sql("ProcedureGroup", "procedure_codes")
+
+UNKNOWN_CODE_REPORT_SQL = """
+SELECT 'condition' AS code_type, PrimaryConditionGroup AS code, count(*) AS "rows", count(DISTINCT MemberID) AS members
+FROM claims WHERE PrimaryConditionGroup IS NOT NULL
+  AND PrimaryConditionGroup NOT IN (SELECT PrimaryConditionGroup FROM condition_codes)
+GROUP BY PrimaryConditionGroup
+UNION ALL
+SELECT 'procedure', ProcedureGroup, count(*), count(DISTINCT MemberID)
+FROM claims WHERE ProcedureGroup IS NOT NULL
+  AND ProcedureGroup NOT IN (SELECT ProcedureGroup FROM procedure_codes)
+GROUP BY ProcedureGroup"""
+
+PROVIDER_YEAR_SUMMARY_SQL = f"""SELECT ProviderID, Year, count(*) AS claim_lines, count(DISTINCT MemberID) AS members,
+       CAST(avg({_PAY_DELAY}) AS DOUBLE) AS PayDelay_ave, max({_PAY_DELAY}) AS PayDelay_max,
+       count(*) FILTER (WHERE PlaceSvc = 'Inpatient Hospital') AS inpatient_lines
+FROM claims WHERE ProviderID IS NOT NULL GROUP BY ProviderID, Year"""
+
+VENDOR_YEAR_SUMMARY_SQL = """SELECT Vendor, Year, count(*) AS claim_lines, count(DISTINCT MemberID) AS members,
+       count(DISTINCT ProviderID) AS providers
+FROM claims WHERE Vendor IS NOT NULL GROUP BY Vendor, Year"""
+
+PCP_PANEL_SIZES_SQL = """SELECT PCP, Year, count(DISTINCT MemberID) AS members, count(*) AS claim_lines,
+       count(*) / count(DISTINCT MemberID) AS lines_per_member
+FROM claims WHERE PCP IS NOT NULL GROUP BY PCP, Year"""
+
+SPECIALTY_PLACE_COUNTS_SQL = """SELECT Year, Specialty, PlaceSvc, count(*) AS claim_lines, count(DISTINCT MemberID) AS members
+FROM claims GROUP BY Year, Specialty, PlaceSvc"""
+
+PAY_DELAY_DISTRIBUTION_SQL = f"""WITH t AS (SELECT Year, {_PAY_DELAY} AS PayDelayI FROM claims)
+SELECT Year, PayDelayI, count(*) AS claim_lines,
+       count(*) / sum(count(*)) OVER (PARTITION BY Year) AS share
+FROM t GROUP BY Year, PayDelayI"""
+
+LENGTH_OF_STAY_BAND_COUNTS_SQL = f"""SELECT Year, LengthOfStay, count(*) AS claim_lines,
+       {sqlparts.bands('LengthOfStay', LOS_BANDS)} AS LengthOfStayI,
+       count(*) FILTER (WHERE SupLOS = '1') AS suppressed_lines
+FROM claims GROUP BY Year, LengthOfStay"""
+
+CLAIMS_PER_MEMBER_YEAR_HISTOGRAM_SQL = """WITH t AS (SELECT MemberID, Year, count(*) AS no_Claims FROM claims GROUP BY MemberID, Year)
+SELECT Year, no_Claims, count(*) AS member_years FROM t GROUP BY Year, no_Claims"""
+
+MEMBER_DEMOGRAPHIC_COUNTS_SQL = """SELECT AgeAtFirstClaim, Sex, count(*) AS members FROM members GROUP BY AgeAtFirstClaim, Sex"""
+
+TOP_MEMBERS_BY_CLAIMS_SQL = """WITH t AS (SELECT MemberID, Year, count(*) AS no_Claims FROM claims GROUP BY MemberID, Year),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY Year ORDER BY no_Claims DESC, MemberID) AS INTEGER) AS claims_rank FROM t)
+SELECT Year, claims_rank, MemberID, no_Claims FROM r WHERE claims_rank <= 100"""
+
+TOP_PROVIDERS_BY_MEMBERS_SQL = """WITH t AS (
+  SELECT Year, ProviderID, count(DISTINCT MemberID) AS members, count(*) AS claim_lines
+  FROM claims WHERE ProviderID IS NOT NULL GROUP BY Year, ProviderID),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY Year ORDER BY members DESC, claim_lines DESC, ProviderID) AS INTEGER) AS provider_rank FROM t)
+SELECT Year, provider_rank, ProviderID, members, claim_lines FROM r WHERE provider_rank <= 50"""
+
+CONDITION_PAIR_COOCCURRENCE_SQL = """WITH c AS (
+  SELECT DISTINCT MemberID, Year, PrimaryConditionGroup AS code FROM claims WHERE PrimaryConditionGroup IS NOT NULL)
+SELECT a.Year, a.code AS code_a, b.code AS code_b, count(*) AS member_years
+FROM c a JOIN c b ON a.MemberID = b.MemberID AND a.Year = b.Year AND a.code < b.code
+GROUP BY a.Year, a.code, b.code"""
+
+MEMBER_CLAIM_HISTORY_SQL = """WITH t AS (
+  SELECT MemberID, count(*) FILTER (WHERE Year = 'Y1') AS claims_y1, count(*) FILTER (WHERE Year = 'Y2') AS claims_y2,
+         count(*) FILTER (WHERE Year = 'Y3') AS claims_y3,
+         min(Year) FILTER (WHERE Year IN ('Y1', 'Y2', 'Y3')) AS first_year
+  FROM claims GROUP BY MemberID)
+SELECT MemberID, claims_y1, claims_y2, claims_y3,
+       CAST((claims_y1 > 0)::INTEGER + (claims_y2 > 0)::INTEGER + (claims_y3 > 0)::INTEGER AS INTEGER) AS years_with_claims,
+       first_year
+FROM t"""
+
+YEAR_OVER_YEAR_CLAIMS_CHANGE_SQL = """WITH t AS (
+  SELECT MemberID, count(*) FILTER (WHERE Year = 'Y1') AS y1, count(*) FILTER (WHERE Year = 'Y2') AS y2,
+         count(*) FILTER (WHERE Year = 'Y3') AS y3
+  FROM claims GROUP BY MemberID)
+SELECT MemberID, 'Y1' AS from_year, 'Y2' AS to_year, y1 AS claims_from, y2 AS claims_to, y2 - y1 AS change
+FROM t WHERE y1 > 0 OR y2 > 0
+UNION ALL
+SELECT MemberID, 'Y2', 'Y3', y2, y3, y3 - y2 FROM t WHERE y2 > 0 OR y3 > 0"""
+
+DRUG_LAB_MONTH_OVERLAP_SQL = f"""WITH d AS (
+  SELECT MemberID, Year, DSFS, count(*) AS drug_rows, max({sqlparts.top_coded('DrugCount', DRUG_COUNT_CAP)}) AS drug_max
+  FROM drug_count GROUP BY MemberID, Year, DSFS),
+l AS (
+  SELECT MemberID, Year, DSFS, count(*) AS lab_rows, max({sqlparts.top_coded('LabCount', LAB_COUNT_CAP)}) AS lab_max
+  FROM lab_count GROUP BY MemberID, Year, DSFS)
+SELECT coalesce(d.MemberID, l.MemberID) AS MemberID, coalesce(d.Year, l.Year) AS Year, coalesce(d.DSFS, l.DSFS) AS DSFS,
+       coalesce(d.drug_rows, 0) AS drug_rows, coalesce(l.lab_rows, 0) AS lab_rows, d.drug_max, l.lab_max
+FROM d FULL OUTER JOIN l ON d.MemberID = l.MemberID AND d.Year = l.Year AND d.DSFS = l.DSFS"""
+
+LABEL_DISTRIBUTION_SQL = f"""WITH {_SPINE}
+SELECT YEAR_mm, DaysInHospital, count(*) AS "rows", count(*) / sum(count(*)) OVER (PARTITION BY YEAR_mm) AS share
+FROM spine WHERE trainset = 1 GROUP BY YEAR_mm, DaysInHospital"""
+
+CLAIMS_TRUNCATED_RATES_SQL = f"""WITH {_SPINE}
+SELECT YEAR_mm, count(*) AS "rows", count(*) FILTER (WHERE ClaimsTruncated = 1) AS truncated_rows,
+       CAST(avg(DaysInHospital) FILTER (WHERE ClaimsTruncated = 1) AS DOUBLE) AS days_mean_truncated,
+       CAST(avg(DaysInHospital) FILTER (WHERE ClaimsTruncated = 0) AS DOUBLE) AS days_mean_other
+FROM spine WHERE trainset = 1 GROUP BY YEAR_mm"""
+
+HOSPITAL_DAYS_BY_DEMOGRAPHICS_SQL = f"""WITH {_SPINE}
+SELECT s.YEAR_mm, m.AgeAtFirstClaim, m.Sex, count(*) AS "rows", count(s.DaysInHospital) AS labelled,
+       CAST(avg(s.DaysInHospital) AS DOUBLE) AS days_mean,
+       count(*) FILTER (WHERE s.DaysInHospital > 0) / count(s.DaysInHospital) AS hospitalised_share
+FROM spine s LEFT JOIN members m ON s.MemberID_mm = m.MemberID
+WHERE s.trainset = 1 GROUP BY s.YEAR_mm, m.AgeAtFirstClaim, m.Sex"""
+
+HOSPITAL_DAYS_BY_CONDITION_SQL = f"""WITH {_SPINE},
+c AS (SELECT DISTINCT MemberID, Year, PrimaryConditionGroup FROM claims)
+SELECT s.YEAR_mm, c.PrimaryConditionGroup, count(*) AS member_years, CAST(avg(s.DaysInHospital) AS DOUBLE) AS days_mean
+FROM spine s JOIN c ON s.MemberID_mm = c.MemberID AND s.YEAR_mm = c.Year
+WHERE s.trainset = 1 GROUP BY s.YEAR_mm, c.PrimaryConditionGroup"""
+
+COMORBIDITY_NEXT_YEAR_DAYS_SQL = f"""WITH {_SPINE},
+c AS (SELECT MemberID, Year, max({sqlparts.bands('CharlsonIndex', CHARLSON_BANDS)}) AS CharlsonIndexI_max
+      FROM claims GROUP BY MemberID, Year)
+SELECT s.YEAR_mm, c.CharlsonIndexI_max, count(*) AS "rows", CAST(avg(s.DaysInHospital) AS DOUBLE) AS days_mean
+FROM spine s LEFT JOIN c ON s.MemberID_mm = c.MemberID AND s.YEAR_mm = c.Year
+WHERE s.trainset = 1 GROUP BY s.YEAR_mm, c.CharlsonIndexI_max"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.text import top_coded
 from claimsight.operators.merge import read_keyed
+from claimsight.plans import sqlparts
 from claimsight.sources.storage import work_path
 from claimsight.specs import DRUG_COUNT_CAP, DRUG_COUNT_SCHEMA, LAB_COUNT_CAP, LAB_COUNT_SCHEMA
 from claimsight.streaming.sinks import path_exists, upsert_keyed
@@ -107,3 +108,15 @@ def monthly_counts_stream_features(spark: SparkSession, data_dir: str) -> DataFr
             "drugcount_months bigint, labCount_max int, labCount_min int, labCount_ave double, labcount_months bigint",
         )
     return read_keyed(spark, table).select(*RESULT_COLUMNS)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL over the raw tables: the final state of the stream.
+
+MONTHLY_COUNTS_STREAM_FEATURES_SQL = f"""WITH {sqlparts.month_features_cte(
+    "d", "drug_count", "DrugCount", DRUG_COUNT_CAP, "drugCount", "drugcount_months")},
+{sqlparts.month_features_cte("l", "lab_count", "LabCount", LAB_COUNT_CAP, "labCount", "labcount_months")}
+SELECT coalesce(d.MemberID, l.MemberID) AS MemberID, coalesce(d.Year, l.Year) AS Year,
+       d.drugCount_max, d.drugCount_min, d.drugCount_ave, d.drugcount_months,
+       l.labCount_max, l.labCount_min, l.labCount_ave, l.labcount_months
+FROM d FULL OUTER JOIN l ON d.MemberID = l.MemberID AND d.Year = l.Year"""
