@@ -1,21 +1,22 @@
 """Claim-line operators: typing, decoding and member-year aggregation.
 
 The member-year aggregate is one ``groupBy(MemberID, Year).agg(...)`` holding
-all 115 features. Every aggregate in it (counts, sums, min/max, mean, sample
+108 of the 115 features. Every aggregate in it (counts, min/max, mean, sample
 deviation, conditional counts) combines partially on the map side, so a
 catch-all member that owns a third of the lines is reduced on every map task
-before the shuffle. The seven distinct counts are exact: Spark expands each
-row once per distinct column and first groups by (member, year, column,
-value), so even the hot member's distinct values spread over many tasks.
+before the shuffle. The seven distinct counts are exact and come from a
+separate deduplication keyed by (member, year, column, value), so even the
+hot member's distinct values spread over many tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsight.functions.aggregates import (
-    distinct_count,
     numeric_summary,
     row_count,
     slot_counts,
@@ -34,6 +35,7 @@ from claimsight.specs import (
     DISTINCT_FEATURES,
     PAY_DELAY_CAP,
     SLOT_TABLES,
+    SUMMARY_FEATURES,
 )
 
 KEYS = ["MemberID", "Year"]
@@ -66,11 +68,11 @@ def decode_claims(claims: DataFrame) -> DataFrame:
     )
 
 
-def summary_aggregates() -> list[Column]:
-    """The 29 count, distinct and statistic features of a member-year."""
+def regular_summary_aggregates() -> list[Column]:
+    """The 22 count and statistic features of a member-year (all but the
+    distinct counts)."""
     return (
         [row_count("no_Claims")]
-        + [distinct_count(src, name) for name, src in DISTINCT_FEATURES]
         + numeric_summary("PayDelayI", "PayDelay")
         + numeric_summary("LengthOfStayI", "LOS")
         + stay_counts("LengthOfStay", "SupLOS")
@@ -81,6 +83,39 @@ def summary_aggregates() -> list[Column]:
     )
 
 
+def distinct_counts(claims: DataFrame) -> DataFrame:
+    """Exact distinct non-NULL values per member-year of the seven identifier
+    and category columns.
+
+    Each column becomes a narrow (member, year, column id, value) projection;
+    the union is deduplicated (map-side first, so a hot member's repeated
+    values never travel) and the surviving rows are counted per column. This
+    avoids expanding every line once per distinct column, and a member-year
+    with no value in a column simply has no row for it.
+    """
+    parts = [
+        claims.select(*KEYS, F.lit(i).alias("_f"), F.col(src).alias("_v"))
+        for i, (_, src) in enumerate(DISTINCT_FEATURES)
+    ]
+    values = reduce(DataFrame.unionAll, parts).filter(F.col("_v").isNotNull()).distinct()
+    return values.groupBy(*KEYS).agg(
+        *[F.count_if(F.col("_f") == i).alias(name) for i, (name, _) in enumerate(DISTINCT_FEATURES)]
+    )
+
+
+def _with_distinct_counts(aggregated: DataFrame, claims: DataFrame, columns: list[str]) -> DataFrame:
+    """Join the distinct counts to a member-year aggregate. Both sides come out
+    of aggregations hash-partitioned on (member, year), so the join adds no
+    shuffle; a member-year absent from the distinct side has 0 in every
+    distinct count."""
+    names = {name for name, _ in DISTINCT_FEATURES}
+    joined = aggregated.join(distinct_counts(claims), KEYS, "left")
+    return joined.select(
+        *KEYS,
+        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c in names else F.col(c) for c in columns],
+    )
+
+
 def slot_aggregates(kind: str) -> list[Column]:
     """Fixed-vocabulary counts for one of condition, specialty, procedure, place."""
     column, prefix, slots = SLOT_TABLES[kind]
@@ -89,7 +124,8 @@ def slot_aggregates(kind: str) -> list[Column]:
 
 def summary_features(decoded: DataFrame) -> DataFrame:
     """Member-year claim count, distinct counts and decoded-value statistics."""
-    return decoded.groupBy(*KEYS).agg(*summary_aggregates())
+    aggregated = decoded.groupBy(*KEYS).agg(*regular_summary_aggregates())
+    return _with_distinct_counts(aggregated, decoded, SUMMARY_FEATURES)
 
 
 def slot_features(claims: DataFrame, kind: str) -> DataFrame:
@@ -98,8 +134,10 @@ def slot_features(claims: DataFrame, kind: str) -> DataFrame:
 
 
 def member_year_features(decoded: DataFrame) -> DataFrame:
-    """All 115 member-year claim features, wide, in their published order."""
-    aggs = summary_aggregates()
+    """All 115 member-year claim features, wide, in their published order:
+    one aggregation for the 108 counts and statistics, joined to the seven
+    distinct counts."""
+    aggs = regular_summary_aggregates()
     for kind in ("condition", "specialty", "procedure", "place"):
         aggs += slot_aggregates(kind)
-    return decoded.groupBy(*KEYS).agg(*aggs).select(*KEYS, *CLAIM_FEATURES)
+    return _with_distinct_counts(decoded.groupBy(*KEYS).agg(*aggs), decoded, CLAIM_FEATURES)
