@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest dimension table broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
+BROADCAST_MAX_ROWS = 10_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows;
-    otherwise unchanged, so the join falls back to a shuffle join. The check
-    reads at most ``max_rows + 1`` rows."""
-    if len(df.limit(max_rows + 1).collect()) <= max_rows:
-        return F.broadcast(df)
+    """A broadcast copy of ``df`` when it has at most ``max_rows`` rows;
+    otherwise ``df`` unchanged, so the join falls back to a shuffle join. The
+    check fetches at most ``max_rows + 1`` rows, and a small table is
+    broadcast from the rows fetched, so it is not computed twice."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) <= max_rows:
+        return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
     return df
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.functions.text import top_coded
+from claimsight.operators.ranking import broadcast_if_small
 from claimsight.plans import inputs
 from claimsight.specs import PAY_DELAY_CAP, SPECIALTY_SLOTS
 
@@ -68,14 +69,14 @@ def approx_heavy_provider_lines(
     Per-provider counts are exact group-by counts combined on the map side; a
     provider is reported when its count reaches ``share - slack`` of the
     year's total, so every provider at ``share`` is reported and none far
-    below it. The per-year totals table has one row per year; adaptive
-    execution broadcasts it from its measured size.
+    below it. The per-year totals have one row per year and are broadcast
+    after a row-count check, so the providers are never shuffled by year.
     """
     claims = inputs.raw(spark, data_dir, "claims").filter(F.col("ProviderID").isNotNull())
     per_provider = claims.groupBy("Year", "ProviderID").agg(F.count(F.lit(1)).alias("lines"))
-    totals = per_provider.groupBy("Year").agg(F.sum("lines").alias("total"))
+    totals = claims.groupBy("Year").agg(F.count(F.lit(1)).alias("total"))
     return (
-        per_provider.join(totals, "Year")
+        per_provider.join(broadcast_if_small(totals), "Year")
         .filter(F.col("lines") >= F.lit(share - slack) * F.col("total"))
         .select("Year", "ProviderID", F.col("lines").cast("double").alias("est_lines"))
     )

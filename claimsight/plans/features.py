@@ -250,6 +250,25 @@ def feature_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.agg(F.array(*stats).alias("p")).select(F.inline("p"))
 
 
+def member_year_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature year and model feature: rows, NULLs, NULL share and mean,
+    to spot shift between the training years and the scoring year. One
+    aggregation per year over the matrix, unpivoted afterwards."""
+    wide = matrix_wide(spark, data_dir)
+    total = F.count(F.lit(1))
+    stats = [
+        F.struct(
+            F.lit(name).alias("feature"),
+            total.alias("rows"),
+            (total - F.count(name)).alias("nulls"),
+            ((total - F.count(name)) / total).alias("null_share"),
+            F.avg(F.col(name).cast("double")).alias("mean_value"),
+        )
+        for name in MODEL_FEATURES
+    ]
+    return wide.groupBy("YEAR_mm").agg(F.array(*stats).alias("p")).select("YEAR_mm", F.inline("p"))
+
+
 def label_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature year: spine rows and how many find a member, claims, drug
     and lab rows for their member and year."""
@@ -400,6 +419,14 @@ FEATURE_COLUMN_PROFILE_SQL = f"""{_MATRIX}
     for n in MODEL_FEATURES
 )
 
+MEMBER_YEAR_FEATURE_DRIFT_SQL = f"""{_MATRIX}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT YEAR_mm, '{n}' AS feature, count(*) AS "rows", count(*) - count({n}) AS nulls,
+       (count(*) - count({n})) / count(*) AS null_share, CAST(avg({n}) AS DOUBLE) AS mean_value
+FROM matrix GROUP BY YEAR_mm"""
+    for n in MODEL_FEATURES
+)
+
 LABEL_FEATURE_COVERAGE_SQL = f"""WITH {sqlparts.spine_cte()},
 c AS (SELECT DISTINCT MemberID, Year FROM claims),
 d AS (SELECT DISTINCT MemberID, Year FROM drug_count),

@@ -38,14 +38,24 @@ def work_path(spark: SparkSession, kind: str, name: str, source: str | None = No
     return f"{shared_dir(spark)}/claimsight/{kind}/{name}{suffix}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the cluster's parallelism when it has
+    fewer partitions than that (a small or single-file input), so the copy's
+    readers get one split per core; a large input is left as it is, with no
+    shuffle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def stage_parquet(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Overwrite a Parquet copy of ``df`` at ``path`` and continue from it.
 
     Reading back the exact path (never a name prefix) cuts the lineage, so a
     lost executor later recomputes from the copy rather than the raw source.
     """
-    if partitions:
-        df = df.repartition(partitions)
+    df = df.repartition(partitions) if partitions else spread(df)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
