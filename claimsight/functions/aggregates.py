@@ -16,9 +16,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def row_count(name: str = "no_Claims") -> Column:
-    """Rows per group, repeats included."""
-    return F.count(F.lit(1)).alias(name)
+def _rows(rows: Column | None) -> Column:
+    return F.count(F.lit(1)) if rows is None else F.count_if(rows)
+
+
+def row_count(name: str = "no_Claims", rows: Column | None = None) -> Column:
+    """Rows per group, repeats included (only rows where ``rows`` holds, when
+    given)."""
+    return _rows(rows).alias(name)
 
 
 def distinct_count(c, name: str) -> Column:
@@ -26,18 +31,20 @@ def distinct_count(c, name: str) -> Column:
     return F.count_distinct(_col(c)).alias(name)
 
 
-def guarded_stddev(c) -> Column:
+def guarded_stddev(c, rows: Column | None = None) -> Column:
     """Sample standard deviation that is 0 for a one-row group (even when that
     row's value is NULL) and NULL when fewer than two values are present."""
     c = _col(c)
     return (
-        F.when(F.count(F.lit(1)) == 1, F.lit(0.0))
+        F.when(_rows(rows) == 1, F.lit(0.0))
         .when(F.count(c) >= 2, F.stddev_samp(c))
         .otherwise(F.lit(None).cast("double"))
     )
 
 
-def numeric_summary(c, prefix: str, parts=("max", "min", "ave", "stdev")) -> list[Column]:
+def numeric_summary(
+    c, prefix: str, parts=("max", "min", "ave", "stdev"), rows: Column | None = None
+) -> list[Column]:
     """Maximum, minimum, mean, range and guarded deviation of non-NULL values,
     named ``<prefix>_<part>`` in the order given by ``parts``."""
     c = _col(c)
@@ -46,28 +53,31 @@ def numeric_summary(c, prefix: str, parts=("max", "min", "ave", "stdev")) -> lis
         "min": F.min(c),
         "ave": F.avg(c).cast("double"),
         "range": F.max(c) - F.min(c),
-        "stdev": guarded_stddev(c),
+        "stdev": guarded_stddev(c, rows),
     }
     return [exprs[p].alias(f"{prefix}_{p}") for p in parts]
 
 
-def slot_counts(c, prefix: str, slots: list) -> list[Column]:
+def slot_counts(c, prefix: str, slots: list, rows: Column | None = None) -> list[Column]:
     """Fixed-vocabulary pivot: one zero-filled count per slot, ``None`` being
     the NULL slot. Values outside the vocabulary fall in no slot."""
     c = _col(c)
     out = []
     for i, value in enumerate(slots, start=1):
         pred = c.isNull() if value is None else c == F.lit(value)
+        if rows is not None:
+            pred = rows & pred
         out.append(F.count_if(pred).alias(f"{prefix}{i}"))
     return out
 
 
-def stay_counts(stay, suppressed) -> list[Column]:
+def stay_counts(stay, suppressed, rows: Column | None = None) -> list[Column]:
     """Stays that are unknown (no label, not suppressed), suppressed (no label,
     flag 1) and known (label present, mapped or not)."""
     stay, suppressed = _col(stay), _col(suppressed)
-    return [
-        F.count_if(stay.isNull() & (suppressed == 0)).alias("LOS_TOT_UNKNOWN"),
-        F.count_if(stay.isNull() & (suppressed == 1)).alias("LOS_TOT_SUPRESSED"),
-        F.count_if(stay.isNotNull()).alias("LOS_TOT_KNOWN"),
-    ]
+    preds = {
+        "LOS_TOT_UNKNOWN": stay.isNull() & (suppressed == 0),
+        "LOS_TOT_SUPRESSED": stay.isNull() & (suppressed == 1),
+        "LOS_TOT_KNOWN": stay.isNotNull(),
+    }
+    return [F.count_if(p if rows is None else rows & p).alias(n) for n, p in preds.items()]

@@ -68,21 +68,45 @@ def decode_claims(claims: DataFrame) -> DataFrame:
     )
 
 
-def regular_summary_aggregates() -> list[Column]:
+def regular_summary_aggregates(rows: Column | None = None) -> list[Column]:
     """The 22 count and statistic features of a member-year (all but the
-    distinct counts)."""
+    distinct counts). With ``rows`` given, only rows where it holds are claim
+    lines; other rows carry NULL in every decoded column."""
     return (
-        [row_count("no_Claims")]
-        + numeric_summary("PayDelayI", "PayDelay")
-        + numeric_summary("LengthOfStayI", "LOS")
-        + stay_counts("LengthOfStay", "SupLOS")
-        + numeric_summary("dsfsI", "dsfs", ("max", "min", "range", "ave", "stdev"))
+        [row_count("no_Claims", rows)]
+        + numeric_summary("PayDelayI", "PayDelay", rows=rows)
+        + numeric_summary("LengthOfStayI", "LOS", rows=rows)
+        + stay_counts("LengthOfStay", "SupLOS", rows)
+        + numeric_summary("dsfsI", "dsfs", ("max", "min", "range", "ave", "stdev"), rows)
         + numeric_summary(
-            "CharlsonIndexI", "CharlsonIndexI", ("max", "min", "ave", "range", "stdev")
+            "CharlsonIndexI", "CharlsonIndexI", ("max", "min", "ave", "range", "stdev"), rows
         )
     )
 
 
+def regular_aggregates(rows: Column | None = None) -> list[Column]:
+    """The 108 member-year features that are not distinct counts."""
+    aggs = regular_summary_aggregates(rows)
+    for kind in ("condition", "specialty", "procedure", "place"):
+        aggs += slot_aggregates(kind, rows)
+    return aggs
+
+
+def distinct_values(claims: DataFrame) -> DataFrame:
+    """One (member, year, column id, value) row per non-NULL value of each of
+    the seven distinct-count columns, repeats not yet removed."""
+    parts = [
+        claims.select(*KEYS, F.lit(i).alias("_f"), F.col(src).alias("_v"))
+        for i, (_, src) in enumerate(DISTINCT_FEATURES)
+    ]
+    return reduce(DataFrame.unionAll, parts).filter(F.col("_v").isNotNull())
+
+
+def distinct_count_aggregates() -> list[Column]:
+    """Counts of deduplicated (member, year, column id, value) rows per column."""
+    return [F.count_if(F.col("_f") == i).alias(name) for i, (name, _) in enumerate(DISTINCT_FEATURES)]
+
+
 def distinct_counts(claims: DataFrame) -> DataFrame:
     """Exact distinct non-NULL values per member-year of the seven identifier
     and category columns.
@@ -93,14 +117,7 @@ def distinct_counts(claims: DataFrame) -> DataFrame:
     avoids expanding every line once per distinct column, and a member-year
     with no value in a column simply has no row for it.
     """
-    parts = [
-        claims.select(*KEYS, F.lit(i).alias("_f"), F.col(src).alias("_v"))
-        for i, (_, src) in enumerate(DISTINCT_FEATURES)
-    ]
-    values = reduce(DataFrame.unionAll, parts).filter(F.col("_v").isNotNull()).distinct()
-    return values.groupBy(*KEYS).agg(
-        *[F.count_if(F.col("_f") == i).alias(name) for i, (name, _) in enumerate(DISTINCT_FEATURES)]
-    )
+    return distinct_values(claims).distinct().groupBy(*KEYS).agg(*distinct_count_aggregates())
 
 
 def _with_distinct_counts(aggregated: DataFrame, claims: DataFrame, columns: list[str]) -> DataFrame:
@@ -116,10 +133,10 @@ def _with_distinct_counts(aggregated: DataFrame, claims: DataFrame, columns: lis
     )
 
 
-def slot_aggregates(kind: str) -> list[Column]:
+def slot_aggregates(kind: str, rows: Column | None = None) -> list[Column]:
     """Fixed-vocabulary counts for one of condition, specialty, procedure, place."""
     column, prefix, slots = SLOT_TABLES[kind]
-    return slot_counts(column, prefix, slots)
+    return slot_counts(column, prefix, slots, rows)
 
 
 def summary_features(decoded: DataFrame) -> DataFrame:
@@ -137,7 +154,40 @@ def member_year_features(decoded: DataFrame) -> DataFrame:
     """All 115 member-year claim features, wide, in their published order:
     one aggregation for the 108 counts and statistics, joined to the seven
     distinct counts."""
-    aggs = regular_summary_aggregates()
-    for kind in ("condition", "specialty", "procedure", "place"):
-        aggs += slot_aggregates(kind)
-    return _with_distinct_counts(decoded.groupBy(*KEYS).agg(*aggs), decoded, CLAIM_FEATURES)
+    aggregated = decoded.groupBy(*KEYS).agg(*regular_aggregates())
+    return _with_distinct_counts(aggregated, decoded, CLAIM_FEATURES)
+
+
+def incremental_member_year_features(decoded: DataFrame) -> DataFrame:
+    """The 115 features as one aggregation that also runs on a stream.
+
+    Claim lines (flagged ``_line``) are unioned with their deduplicated
+    distinct values (decoded columns NULL), and a single ``groupBy`` computes
+    the 108 line features over the flagged rows and the seven distinct counts
+    over the value rows. On a stream, Spark keeps the deduplication and the
+    aggregation in its checkpointed state store: each new value is looked up
+    by key, and each member-year's state is one row, so the work per batch
+    follows the batch, not the history.
+    """
+    line_cols = [c for c in decoded.columns]
+    lines = decoded.select(
+        *line_cols,
+        F.lit(True).alias("_line"),
+        F.lit(None).cast("int").alias("_f"),
+        F.lit(None).cast("string").alias("_v"),
+    )
+    values = distinct_values(decoded).dropDuplicates([*KEYS, "_f", "_v"])
+    padded = values.select(
+        *[
+            F.col(c) if c in KEYS else F.lit(None).cast(decoded.schema[c].dataType).alias(c)
+            for c in line_cols
+        ],
+        F.lit(False).alias("_line"),
+        "_f",
+        "_v",
+    )
+    rows = lines.unionByName(padded)
+    aggregated = rows.groupBy(*KEYS).agg(
+        *regular_aggregates(F.col("_line")), *distinct_count_aggregates()
+    )
+    return aggregated.select(*KEYS, *CLAIM_FEATURES)
