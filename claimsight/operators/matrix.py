@@ -4,9 +4,10 @@ Facts reach the joins already reduced to member-year grain, so every join is
 between tables of roughly one row per member and year: no fact-table row is
 ever joined. All joins are left outer equi-joins from the spine; Spark's
 adaptive execution picks broadcast or sort-merge from the measured size of
-each side at run time. The three member-year feature tables come out of
-aggregations hash-partitioned on (member, year), so joining them to the spine
-on the same keys shuffles only the spine.
+each side at run time. Demographics are attached to the narrow spine first;
+the three member-year feature tables come out of aggregations
+hash-partitioned on (member, year), so joining them on the same keys shuffles
+only the spine side, never the wide feature rows.
 """
 
 from __future__ import annotations
@@ -45,10 +46,13 @@ def feature_matrix(
     """The wide 143-column matrix: spine columns, 13 demographic indicators,
     115 claim features, 4 drug and 4 lab features, and the two missing-data
     flags, in that order."""
-    m = attach_periodic(spine, claim_features)
+    # Demographics join on the member alone, so they go onto the narrow spine
+    # first; the wide member-year tables then join on (member, year), each
+    # already hash-partitioned on those keys by its own aggregation.
+    m = attach_static(spine, demographics)
+    m = attach_periodic(m, claim_features)
     m = attach_periodic(m, drug_features)
     m = attach_periodic(m, lab_features)
-    m = attach_static(m, demographics)
     m = m.withColumns(
         {
             "labNULL": missing_flag("labCount_max", "labNULL"),

@@ -9,7 +9,6 @@ from __future__ import annotations
 from claimsight.specs import (
     AGE_INDICATORS,
     CHARLSON_BANDS,
-    CLAIM_FEATURES,
     DISTINCT_FEATURES,
     DSFS_BANDS,
     LOS_BANDS,
