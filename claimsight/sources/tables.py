@@ -38,7 +38,13 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headered CSV: every field read as text (an empty field is NULL), then
     each declared column taken by its header name and converted."""
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     present = {c.lower(): c for c in raw.columns}
     cols = []
     for f in schema.fields:
