@@ -81,6 +81,19 @@ def row_counts(matrix: DataFrame) -> DataFrame:
     )
 
 
+def describe_column(df: DataFrame, col: str, prefix: str = "label") -> DataFrame:
+    """Typed count, mean, sample deviation (NULL below two values), minimum
+    and maximum of a numeric column, in one pass."""
+    c = F.col(col)
+    return df.agg(
+        F.count(c).alias(f"{prefix}_count"),
+        F.avg(c).cast("double").alias(f"{prefix}_mean"),
+        F.when(F.count(c) >= 2, F.stddev_samp(c)).alias(f"{prefix}_stddev"),
+        F.min(c).cast("int").alias(f"{prefix}_min"),
+        F.max(c).cast("int").alias(f"{prefix}_max"),
+    )
+
+
 def sort_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     """Ascending total order on ``keys`` (range-partitioned sort)."""
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])

@@ -18,6 +18,7 @@ from claimsight.operators.claims import (
 )
 from claimsight.operators.counts import drug_features, lab_features
 from claimsight.operators.matrix import (
+    describe_column,
     feature_matrix as assemble_matrix,
     matrix_as_map,
     row_counts,
@@ -202,17 +203,7 @@ def matrix_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, minimum and maximum of the training label."""
-    days = F.col("DaysInHospital")
-    return (
-        training_rows(inputs.spine(spark, data_dir))
-        .agg(
-            F.count(days).alias("label_count"),
-            F.avg(days).cast("double").alias("label_mean"),
-            F.when(F.count(days) >= 2, F.stddev_samp(days)).alias("label_stddev"),
-            F.min(days).cast("int").alias("label_min"),
-            F.max(days).cast("int").alias("label_max"),
-        )
-    )
+    return describe_column(training_rows(inputs.spine(spark, data_dir)), "DaysInHospital")
 
 
 def member_year_claims_next_year_days(spark: SparkSession, data_dir: str) -> DataFrame:

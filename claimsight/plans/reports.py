@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.text import charlson_score, stay_days, top_coded
+from claimsight.operators.codes import describe_codes
 from claimsight.operators.matrix import training_rows
 from claimsight.operators.ranking import broadcast_if_small, top_k
 from claimsight.plans import inputs, sqlparts
@@ -35,13 +36,8 @@ def _code_summary(spark, data_dir, code_col, dictionary):
         F.count(F.lit(1)).alias("claim_lines"),
         F.count_distinct("MemberID").alias("members"),
     )
-    codes = inputs.raw(spark, data_dir, dictionary).select(
-        F.col(code_col).alias("_code"), "Description"
-    )
-    joined = summary.join(
-        broadcast_if_small(codes), summary[code_col] == F.col("_code"), "left"
-    )
-    return joined.select("Year", code_col, "claim_lines", "members", "Description")
+    labelled = describe_codes(summary, code_col, inputs.raw(spark, data_dir, dictionary))
+    return labelled.select("Year", code_col, "claim_lines", "members", "Description")
 
 
 def condition_claim_summary(spark: SparkSession, data_dir: str) -> DataFrame:

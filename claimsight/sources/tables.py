@@ -30,6 +30,16 @@ def _convert(name: str, type_: T.DataType):
     return c.try_cast(type_).alias(name)
 
 
+def cast_columns(df: DataFrame, types: dict[str, T.DataType | str]) -> DataFrame:
+    """Convert the named columns in place; text that does not parse becomes
+    NULL (integers only from integer text), never an error."""
+    converted = {}
+    for name, type_ in types.items():
+        t = T._parse_datatype_string(type_) if isinstance(type_, str) else type_
+        converted[name] = _convert(name, t)
+    return df.withColumns(converted)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parquet file or folder, columns resolved by name against ``schema``."""
     return spark.read.schema(schema).parquet(path)

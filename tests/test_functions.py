@@ -87,3 +87,29 @@ def test_decoding_never_raises_under_ansi(spark):
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
     df = spark.createDataFrame([("junk",), ("1e9",), ("9" * 40,)], "s string")
     assert _values(df.select(int_text(F.col("s")).alias("v")), "v") == [None, None, None]
+
+
+def test_cast_columns_by_name(spark):
+    from claimsight.sources.tables import cast_columns
+
+    df = spark.createDataFrame([("1", " 2", "x"), ("1.5", None, "y")], "a string, b string, c string")
+    out = cast_columns(df, {"a": "smallint", "b": "bigint"}).collect()
+    assert [tuple(r) for r in out] == [(1, 2, "x"), (None, None, "y")]
+
+
+def test_describe_codes_exact_match(spark):
+    from claimsight.operators.codes import describe_codes
+
+    df = spark.createDataFrame([("AMI",), ("ami",), (None,)], "PrimaryConditionGroup string")
+    d = spark.createDataFrame([("AMI", "Acute myocardial infarction")], "PrimaryConditionGroup string, Description string")
+    got = sorted((r[0] or "", r[1] or "") for r in describe_codes(df, "PrimaryConditionGroup", d).collect())
+    assert got == [("", ""), ("AMI", "Acute myocardial infarction"), ("ami", "")]
+
+
+def test_fill_sentinel_and_split(spark):
+    from claimsight.operators.model import fill_sentinel, holdout_split
+
+    df = spark.createDataFrame([(1, "Y1", None), (2, "Y2", float("nan"))], "MemberID_mm bigint, YEAR_mm string, x double")
+    assert [r["x"] for r in fill_sentinel(df, ["x"]).collect()] == [-9999.0, -9999.0]
+    fit, held = holdout_split(df)
+    assert fit.count() + held.count() == 2
