@@ -46,8 +46,11 @@ def numeric_summary(
     c, prefix: str, parts=("max", "min", "ave", "stdev"), rows: Column | None = None
 ) -> list[Column]:
     """Maximum, minimum, mean, range and guarded deviation of non-NULL values,
-    named ``<prefix>_<part>`` in the order given by ``parts``."""
+    named ``<prefix>_<part>`` in the order given by ``parts``. With ``rows``
+    given, only values of rows where it holds take part."""
     c = _col(c)
+    if rows is not None:
+        c = F.when(rows, c)
     exprs = {
         "max": F.max(c),
         "min": F.min(c),

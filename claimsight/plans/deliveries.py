@@ -8,19 +8,25 @@ microseconds since the epoch, so the session time zone never matters.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimsight.functions.maps import feature_map
-from claimsight.operators.claims import decode_claims, member_year_features
+from claimsight.operators.claims import (
+    decode_claims,
+    member_year_features,
+    regular_aggregates,
+)
 from claimsight.operators.merge import merge_keyed, read_keyed, write_keyed
 from claimsight.plans import inputs, sqlparts
 from claimsight.sources.storage import work_path
-from claimsight.specs import CLAIM_FEATURES, SERVICE_YEAR_CALENDAR
+from claimsight.specs import CLAIM_FEATURES, DISTINCT_FEATURES, SERVICE_YEAR_CALENDAR
 
 KEYS = ["MemberID", "Year"]
+DISTINCT_NAMES = [name for name, _ in DISTINCT_FEATURES]
 
 
 def _utc_micros(year: int, month: int, day: int) -> int:
@@ -52,9 +58,8 @@ def late_claims_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _comparable(name: str, type_: T.DataType) -> Column:
+def _comparable(c: Column, type_: T.DataType) -> Column:
     """Doubles rounded to 9 significant digits; other values as they are."""
-    c = F.col(name)
     if isinstance(type_, (T.DoubleType, T.FloatType)):
         return F.when(c.isNotNull(), F.format_string("%.8e", c))
     return c
@@ -62,30 +67,54 @@ def _comparable(name: str, type_: T.DataType) -> Column:
 
 def late_claims_feature_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service year: member-years, member-years whose features change once
-    late lines are added, and member-years that exist only through late lines."""
-    claims = decode_claims(inputs.staged_claims(spark, data_dir))
-    full = member_year_features(claims)
-    on_time = member_year_features(claims.filter(~is_late()))
-    types = {f.name: f.dataType for f in full.schema.fields}
-    a = full.select(*KEYS, *[_comparable(n, types[n]).alias(n) for n in CLAIM_FEATURES])
-    b = on_time.select(
-        *KEYS,
-        F.lit(True).alias("_on_time"),
-        *[_comparable(n, types[n]).alias(f"_b_{n}") for n in CLAIM_FEATURES],
+    late lines are added, and member-years that exist only through late lines.
+
+    Both feature builds come from one pass: each of the 108 line features is
+    aggregated once over all lines and once over the on-time lines only, and
+    each deduplicated distinct value remembers whether any of its lines was
+    on time, which gives both sets of distinct counts.
+    """
+    claims = decode_claims(inputs.staged_claims(spark, data_dir)).withColumn("_on_time", ~is_late())
+    on_time = F.col("_on_time")
+    regular = [n for n in CLAIM_FEATURES if n not in DISTINCT_NAMES]
+    full_aggs = regular_aggregates()
+    early_aggs = [a.alias(f"_b_{n}") for a, n in zip(regular_aggregates(on_time), regular)]
+    lines = claims.groupBy(*KEYS).agg(*full_aggs, *early_aggs)
+    values = _values_with_timing(claims)
+    dcounts = values.groupBy(*KEYS).agg(
+        *[F.count_if(F.col("_f") == i).alias(n) for i, n in enumerate(DISTINCT_NAMES)],
+        *[F.count_if((F.col("_f") == i) & F.col("_early")).alias(f"_b_{n}") for i, n in enumerate(DISTINCT_NAMES)],
     )
-    joined = a.join(b, KEYS, "left")
+    both = lines.join(dcounts, KEYS, "left")
+    zero = F.lit(0).cast("bigint")
+    types = {f.name: f.dataType for f in lines.schema.fields}
     differs = None
     for n in CLAIM_FEATURES:
-        d = ~F.col(n).eqNullSafe(F.col(f"_b_{n}"))
+        if n in DISTINCT_NAMES:
+            a, b = F.coalesce(F.col(n), zero), F.coalesce(F.col(f"_b_{n}"), zero)
+        else:
+            a, b = _comparable(F.col(n), types[n]), _comparable(F.col(f"_b_{n}"), types[n])
+        d = ~a.eqNullSafe(b)
         differs = d if differs is None else (differs | d)
-    present = F.col("_on_time").isNotNull()
-    return joined.groupBy("Year").agg(
+    present = F.col("_b_no_Claims") > 0
+    return both.groupBy("Year").agg(
         F.count(F.lit(1)).alias("member_years"),
         F.count_if(present & differs).alias("restated"),
         F.count_if(~present).alias("only_late"),
     )
 
 
+def _values_with_timing(claims: DataFrame) -> DataFrame:
+    """Distinct (member, year, column id, value) rows, each flagged when at
+    least one of its lines arrived on time."""
+    parts = [
+        claims.select(*KEYS, F.lit(i).alias("_f"), F.col(src).alias("_v"), F.col("_on_time"))
+        for i, (_, src) in enumerate(DISTINCT_FEATURES)
+    ]
+    rows = reduce(DataFrame.unionAll, parts).filter(F.col("_v").isNotNull())
+    return rows.groupBy(*KEYS, "_f", "_v").agg(F.max(F.col("_on_time").cast("int")).cast("boolean").alias("_early"))
+
+
 # First instant of the later delivery.
 LATER_DELIVERY_FROM = _utc_micros(2026, 1, 1)
 
