@@ -5,7 +5,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from claimsight.operators.claims import (
+    decode_claims,
+    incremental_member_year_features,
+    member_year_features,
+    type_claims,
+)
 from claimsight.plans import features, inputs, reports
+from claimsight.specs import CLAIMS_SCHEMA
 
 from conftest import data_dir
 
@@ -32,3 +39,16 @@ def test_filter_and_projection_reach_the_scan(spark):
 def test_top_k_limits_before_the_shuffle(spark):
     plan = _plan(reports.top_members_by_claims(spark, SMALL))
     assert "WindowGroupLimit" in plan
+
+
+def test_member_year_features_do_not_expand_rows(spark):
+    claims = decode_claims(inputs.typed_claims(spark, SMALL))
+    plan = _plan(member_year_features(claims))
+    assert "Expand" not in plan
+
+
+def test_stream_features_keep_state_in_the_state_store(spark):
+    stream = spark.readStream.schema(CLAIMS_SCHEMA).option("pathGlobFilter", "claims.parquet").parquet(SMALL)
+    df = incremental_member_year_features(decode_claims(type_claims(stream)))
+    text = df._jdf.queryExecution().analyzed().toString()
+    assert "Deduplicate" in text and "Aggregate" in text
