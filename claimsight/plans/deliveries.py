@@ -53,7 +53,7 @@ def late_claims_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.groupBy("Year").agg(
         F.count(F.lit(1)).alias("claim_lines"),
         F.count_if("late").alias("late_lines"),
-        (F.count_if("late") / F.count(F.lit(1))).alias("late_share"),
+        F.try_divide(F.count_if("late"), F.count(F.lit(1))).alias("late_share"),
         F.count_distinct(F.when(F.col("late"), F.col("MemberID"))).alias("member_years_late"),
     )
 

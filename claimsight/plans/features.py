@@ -252,7 +252,7 @@ def member_year_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(name).alias("feature"),
             total.alias("rows"),
             (total - F.count(name)).alias("nulls"),
-            ((total - F.count(name)) / total).alias("null_share"),
+            F.try_divide(total - F.count(name), total).alias("null_share"),
             F.avg(F.col(name).cast("double")).alias("mean_value"),
         )
         for name in MODEL_FEATURES

@@ -107,7 +107,7 @@ def pcp_panel_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         claims.groupBy("PCP", "Year")
         .agg(F.count_distinct("MemberID").alias("members"), F.count(F.lit(1)).alias("claim_lines"))
-        .withColumn("lines_per_member", F.col("claim_lines") / F.col("members"))
+        .withColumn("lines_per_member", F.try_divide(F.col("claim_lines"), F.col("members")))
     )
 
 
@@ -126,7 +126,7 @@ def specialty_place_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_year_share(df: DataFrame, year: str, count: str, share: str) -> DataFrame:
     """Share of each row's count in its year. The input is already aggregated
     to a bounded number of values per year, so the year window is small."""
-    return df.withColumn(share, F.col(count) / F.sum(count).over(Window.partitionBy(year)))
+    return df.withColumn(share, F.try_divide(F.col(count), F.sum(count).over(Window.partitionBy(year))))
 
 
 def pay_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +332,7 @@ def hospital_days_by_demographics(spark: SparkSession, data_dir: str) -> DataFra
             F.count(F.lit(1)).alias("rows"),
             F.count(days).alias("labelled"),
             F.avg(days).cast("double").alias("days_mean"),
-            (F.count_if(days > 0) / F.count(days)).alias("hospitalised_share"),
+            F.try_divide(F.count_if(days > 0), F.count(days)).alias("hospitalised_share"),
         )
     )
 

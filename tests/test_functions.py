@@ -113,3 +113,18 @@ def test_fill_sentinel_and_split(spark):
     assert [r["x"] for r in fill_sentinel(df, ["x"]).collect()] == [-9999.0, -9999.0]
     fit, held = holdout_split(df)
     assert fit.count() + held.count() == 2
+
+
+def test_share_of_unlabelled_group_is_null(spark, tmp_path):
+    from claimsight.plans import reports
+    from claimsight.specs import SCHEMAS
+
+    # Made-up outcome rows whose day counts do not parse.
+    tables = {
+        "days_y2": [(1, "0", "x")], "days_y3": [(2, "0", "?")], "days_y4": [(3, "0", None)],
+        "members": [(1, "0-9", "M")],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = reports.hospital_days_by_demographics(spark, str(tmp_path)).collect()
+    assert {r["YEAR_mm"]: (r["labelled"], r["hospitalised_share"]) for r in got} == {"Y1": (0, None), "Y2": (0, None)}
