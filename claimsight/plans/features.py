@@ -192,7 +192,12 @@ def training_rows_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = sort_rows(training_rows(persisted_matrix(spark, data_dir)), ["YEAR_mm", "MemberID_mm"])
     path = work_path(spark, "exports", "training_rows_ordered", data_dir)
     rows.write.mode("overwrite").parquet(path)
-    back = sort_rows(spark.read.parquet(path), ["YEAR_mm", "MemberID_mm"])
+    # The sort range-partitions the rows, and each task writes one file named
+    # by its partition number, so file name and row position within the file
+    # give back the written order.
+    back = spark.read.parquet(path).orderBy(
+        F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    )
     return matrix_as_map(back)
 
 
