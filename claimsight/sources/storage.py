@@ -9,6 +9,7 @@ replaces partial output instead of adding to it.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,12 @@ def work_path(spark: SparkSession, kind: str, name: str, source: str | None = No
     return f"{shared_dir(spark)}/claimsight/{kind}/{name}{suffix}"
 
 
+def fresh_path(spark: SparkSession, kind: str, name: str) -> str:
+    """A path under the shared folder that no other call returns, so a write to
+    it never replaces files that an unread result still needs."""
+    return f"{work_path(spark, kind, name)}-{uuid.uuid4().hex}"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread round-robin over the cluster's parallelism when it has
     fewer partitions than that (a small or single-file input), so the copy's
