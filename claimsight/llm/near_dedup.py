@@ -11,11 +11,12 @@ Work follows the number of documents, not of pairs:
 
 * Documents with one and the same set are one class from the start, so copies
   cost nothing further.
-* In each band, every class is first compared with the smallest member only.
-  That joins most groups at once.
-* Bands whose members still lie in different components are then compared in
-  full, in tasks that hold two blocks of members each and return no more links
-  than members, since a link inside a component adds nothing.
+* In each band, every class is first compared with the smallest and the largest
+  id only. That joins most groups at once.
+* Where a band's members still lie in different components, those outside the
+  largest one are compared with all members, in tasks that hold two blocks of
+  members each and return no more links than members, since a link inside a
+  component adds nothing.
 
 At a similarity of exactly 0.8 the bands miss a pair with a probability of
 (1 - 0.8^4)^32, about 5 in 100 million; above it, less.
@@ -28,6 +29,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,28 +168,28 @@ def _confirm(percent: int):
     return run
 
 
-def link_members(ids, parts, bits, sets, sides, percent: int) -> list[tuple[int, int]]:
-    """Links that join members of different components, as few as needed.
-
-    ``sides`` holds 0 or 1 per member when two blocks meet (members of one
-    block were compared elsewhere), or 2 for each member of a lone block.
-    """
-    root = {p: p for p in parts}
+def link_members(apart: dict, others: dict, percent: int) -> list[tuple[int, int]]:
+    """Links from the members ``apart`` to ``others`` that join different
+    components, as few as needed. Both hold lists of equal length: id,
+    component_id, bits and shingles."""
+    root = {p: p for p in [*apart["component_id"], *others["component_id"]]}
 
     def find(p):
         while root[p] != p:
             root[p] = p = root[root[p]]
         return p
 
+    bits = np.array([np.frombuffer(x, np.uint64) for x in others["bits"]])
+    sets = [np.frombuffer(x, np.uint64) for x in others["shingles"]]
     links = []
-    for i in range(len(ids)):
-        near = np.flatnonzero(estimates(bits[i], bits[i + 1 :]) >= LOWEST_ESTIMATE) + i + 1
+    for own, part, own_bits, shingles in zip(*(apart[k] for k in ("id", "component_id", "bits", "shingles"))):
+        near = np.flatnonzero(estimates(np.frombuffer(own_bits, np.uint64), bits) >= LOWEST_ESTIMATE)
+        shingles = np.frombuffer(shingles, np.uint64)
         for j in near:
-            if sides[i] == sides[j] != 2 or (p := find(parts[i])) == (q := find(parts[j])):
-                continue
-            if alike(sets[i], sets[j], percent):
+            p, q = find(part), find(others["component_id"][j])
+            if p != q and alike(shingles, sets[j], percent):
                 root[p] = q
-                links.append((ids[i], ids[j]))
+                links.append((own, others["id"][j]))
     return links
 
 
@@ -200,11 +202,9 @@ def _link_blocks(percent: int):
         def links():
             rows = pa.concat_tables(held)
             held.clear()
-            bits = np.array([np.frombuffer(x, np.uint64) for x in rows["bits"].to_pylist()])
-            sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
+            apart = rows["apart"]
             found = link_members(
-                rows["id"].to_pylist(), rows["component_id"].to_pylist(), bits, sets,
-                rows["side"].to_pylist(), percent,
+                rows.filter(apart).to_pydict(), rows.filter(pc.invert(apart)).to_pydict(), percent
             )
             return pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"]
@@ -266,20 +266,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT, tex
     members = classes.select("id", F.explode("bands").alias("band"))
     shared = written(
         members.groupBy("band")
-        .agg(F.min("id").alias("low"), F.count(F.lit(1)).alias("n"),
+        .agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("n"),
              F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("membership"))
         .where("n > 1"),
         "bands",
     )
     # Bands with the same members need one comparison only.
-    shared = shared.groupBy("low", "n", "membership").agg(F.min("band").alias("band"))
-    shared = written(shared.select("band", "low", "n"), "distinct")
-    in_bands = written(members.join(shared, "band"), "members")
-    pairs = in_bands.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
-    # Full sets of the classes that have any candidate.
+    shared = shared.groupBy("low", "high", "n", "membership").agg(F.min("band").alias("band"))
+    in_bands = written(members.join(shared.drop("membership"), "band"), "members")
+    pairs = (
+        in_bands.where("id != low").select(F.col("low").alias("a"), F.col("id").alias("b"))
+        .unionAll(in_bands.where("id != low and id != high").select(F.col("id").alias("a"), F.col("high").alias("b")))
+        .distinct()
+    )
+    # Full sets of the classes that have any candidate; these are too many to
+    # broadcast on a large table, so the join is the same at every size.
     wanted = in_bands.select("id").distinct()
     sets = written(
-        source.join(wanted.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+        source.join(wanted.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left_semi")
         .dropDuplicates(["doc_id"])
         .mapInArrow(_sets(words), "id long, shingles binary")
         .join(classes.select("id", "bits"), "id"),
@@ -293,31 +297,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT, tex
     links = written(near.select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"), "links")
     found = written(components(links), "components")
 
-    # Bands whose members are not in one component yet.
-    placed = in_bands.where("n > 2").join(found, "id", "left").withColumn(
+    # In bands whose members aren't in one component yet, compare those outside
+    # the band's largest component with all members, a block with a block.
+    placed = in_bands.where("n > 2").select("id", "band", "n").join(found, "id", "left").withColumn(
         "component_id", F.coalesce("component_id", "id")
     )
-    open_bands = (
-        placed.groupBy("band")
-        .agg(F.min("component_id").alias("first"), F.max("component_id").alias("last"))
-        .where("first < last")
-        .select("band")
-    )
-    blocks = F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int")
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    meetings = (
-        placed.join(open_bands, "band")
-        .withColumn("blocks", blocks)
-        .withColumn("block", block)
-        .select("id", "component_id", "band", "block", partner.alias("partner"))
+    largest = (
+        placed.groupBy("band", "n", "component_id").count()
+        .groupBy("band", "n").agg(F.max(F.struct("count", "component_id")).alias("x"))
+        .where("x.count < n")
         .select(
-            "id", "component_id",
-            F.xxhash64("band", F.least("block", "partner"), F.greatest("block", "partner")).alias("task"),
-            F.when(F.col("block") == F.col("partner"), 2)
-            .otherwise((F.col("block") > F.col("partner")).cast("int")).alias("side"),
+            "band", F.col("x.component_id").alias("main"),
+            F.ceil(F.col("n") / BLOCK_MEMBERS).cast("int").alias("blocks"),
+            F.ceil((F.col("n") - F.col("x.count")) / BLOCK_MEMBERS).cast("int").alias("apart_blocks"),
         )
     )
+    unfinished = placed.drop("n").join(largest, "band")
+
+    def sent(rows: DataFrame, apart: bool, own: str, partners: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.col(own)).cast("int")
+        pair = (block, F.col("partner")) if apart else (F.col("partner"), block)
+        return rows.withColumn(
+            "partner", F.explode(F.sequence(F.lit(0), F.col(partners) - 1))
+        ).select("id", "component_id", F.lit(apart).alias("apart"), F.xxhash64("band", *pair).alias("task"))
+
+    meetings = sent(
+        unfinished.where("component_id != main"), True, "apart_blocks", "blocks"
+    ).unionAll(sent(unfinished, False, "blocks", "apart_blocks"))
     more = (
         meetings.join(sets, "id")
         .repartition("task")

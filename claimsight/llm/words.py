@@ -14,7 +14,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 
 # A fixed odd multiplier and one fixed random number per byte value.
 _BASE = 0x9E3779B97F4A7C15 | 5
