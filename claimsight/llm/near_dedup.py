@@ -33,6 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsight.llm.batches import groups
 from claimsight.llm.components import components
 from claimsight.llm.words import mix, word_blocks
 from claimsight.sources.storage import fresh_path
@@ -197,33 +198,15 @@ def _link_blocks(percent: int):
     """Rows arrive sorted by task; the members of one task are held together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-
-        def links():
-            rows = pa.concat_tables(held)
-            held.clear()
+        for _, rows in groups(batches, "task"):
             apart = rows["apart"]
             found = link_members(
                 rows.filter(apart).to_pydict(), rows.filter(pc.invert(apart)).to_pydict(), percent
             )
-            return pa.RecordBatch.from_arrays(
+            yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"]
             )
 
-        current = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            task = batch.column("task").to_numpy(zero_copy_only=False)
-            edges = [0, *(np.flatnonzero(task[1:] != task[:-1]) + 1), len(task)]
-            for start, end in zip(edges[:-1], edges[1:]):
-                if held and task[start] != current:
-                    yield links()
-                current = task[start]
-                held.append(pa.Table.from_batches([batch.slice(start, end - start)]))
-        if held:
-            yield links()
-
     return run
 
 
