@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsight.llm import bpe, decontamination, exact_dedup, near_dedup, quality
+from claimsight.llm import bpe, decontamination, exact_dedup, near_dedup, resampling
 from claimsight.sources.storage import fresh_path
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that importance resampling towards good text draws."""
-    return quality.keep_good_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return resampling.keep_good_documents(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
