@@ -33,11 +33,15 @@ def distinct_count(c, name: str) -> Column:
 
 def guarded_stddev(c, rows: Column | None = None) -> Column:
     """Sample standard deviation that is 0 for a one-row group (even when that
-    row's value is NULL) and NULL when fewer than two values are present."""
-    c = _col(c)
+    row's value is NULL) and NULL when fewer than two values are present. ``c`` is a
+    whole number: its sums are exact, so the result doesn't depend on the order
+    in which tasks add up."""
+    c = _col(c).cast("bigint")
+    n, total = F.count(c), F.sum(c).cast("double")
+    squares = F.greatest(F.sum(c * c).cast("double") - F.try_divide(total * total, n), F.lit(0.0))
     return (
         F.when(_rows(rows) == 1, F.lit(0.0))
-        .when(F.count(c) >= 2, F.stddev_samp(c))
+        .when(F.count(c) >= 2, F.sqrt(F.try_divide(squares, n - 1)))
         .otherwise(F.lit(None).cast("double"))
     )
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from claimsight.specs import DSFS_BANDS, CHARLSON_BANDS, LOS_BANDS
 
 # An optionally signed run of ASCII digits, white space around it allowed.
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-_DIGITS = r"^[0-9]+$"
+_INTEGER_TEXT = r"\A\s*[+-]?[0-9]+\s*\z"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -19,6 +19,8 @@ from claimsight.specs import PAY_DELAY_CAP, SPECIALTY_SLOTS
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# 2^13 registers: a relative standard deviation of about 0.01 as well.
+SKETCH_BITS = 13
 # Quantile sketch accuracy: rank error is at most 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -26,9 +28,10 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_providers_member_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct providers and vendors per member and year."""
     claims = inputs.raw(spark, data_dir, "claims")
+    # These sketches stay small for small groups, which most member-years are.
+    estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(SKETCH_BITS))).cast("double")
     return claims.groupBy("MemberID", "Year").agg(
-        F.approx_count_distinct("ProviderID", DISTINCT_RSD).cast("double").alias("approx_providers"),
-        F.approx_count_distinct("Vendor", DISTINCT_RSD).cast("double").alias("approx_vendors"),
+        estimate("ProviderID").alias("approx_providers"), estimate("Vendor").alias("approx_vendors")
     )
 
 

@@ -20,9 +20,9 @@ from claimsight.operators.claims import (
     member_year_features,
     regular_aggregates,
 )
-from claimsight.operators.merge import merge_keyed, read_keyed, write_keyed
+from claimsight.operators.merge import merge_keyed, read_keyed
 from claimsight.plans import inputs, sqlparts
-from claimsight.sources.storage import work_path
+from claimsight.sources.storage import fresh_path
 from claimsight.specs import CLAIM_FEATURES, DISTINCT_FEATURES, SERVICE_YEAR_CALENDAR
 
 KEYS = ["MemberID", "Year"]
@@ -119,30 +119,28 @@ def _values_with_timing(claims: DataFrame) -> DataFrame:
 LATER_DELIVERY_FROM = _utc_micros(2026, 1, 1)
 
 
-def member_year_features_upsert(
-    spark: SparkSession, data_dir: str, buckets: int = 64
-) -> DataFrame:
+def member_year_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the keyed member-year feature table from the initial delivery,
     then merge the later delivery: every member-year with later lines is
     recomputed over all its lines and replaced, new member-years inserted,
-    the rest left untouched. Returns the table after the merge."""
+    the rest left untouched. Returns the table after the merge.
+
+    Lines are reduced to member-years before the ones with later lines are
+    picked, so a member with very many lines never meets in one task.
+    """
     claims = decode_claims(inputs.staged_claims(spark, data_dir))
     later_rows = F.unix_micros(F.col("received_at")) >= F.lit(LATER_DELIVERY_FROM)
-    initial = claims.filter(~later_rows)
-    later = claims.filter(later_rows)
 
     def as_map(lines: DataFrame) -> DataFrame:
         return member_year_features(lines).select(
             *KEYS, feature_map(CLAIM_FEATURES).alias("features")
         )
 
-    table = work_path(spark, "tables", "member_year_features_keyed", data_dir)
-    staging = work_path(spark, "staging", "member_year_features_merge", data_dir)
-    write_keyed(as_map(initial), table, KEYS, buckets)
-    touched = later.select(*KEYS).distinct()
-    recomputed = as_map(claims.join(touched, KEYS, "left_semi"))
-    merge_keyed(table, staging, recomputed, KEYS, buckets)
-    return read_keyed(spark, table)
+    table = fresh_path(spark, "tables", "member_year_features_keyed")
+    merge_keyed(as_map(claims.filter(~later_rows)), table)
+    touched = claims.filter(later_rows).select(*KEYS).distinct()
+    merge_keyed(as_map(claims).join(touched, KEYS, "left_semi"), table)
+    return read_keyed(spark, table, KEYS)
 
 
 # --------------------------------------------------------------------------

@@ -15,14 +15,17 @@ from claimsight.operators.claims import decode_claims, type_claims
 from claimsight.operators.counts import decode_counts
 from claimsight.operators.labels import align_labels, label_spine, type_outcomes
 from claimsight.operators.members import demographic_features
-from claimsight.sources.storage import stage_parquet, work_path
+from claimsight.sources.storage import matching_paths, stage_parquet, work_path
 from claimsight.sources.tables import read_table, table_path
 from claimsight.specs import DRUG_COUNT_CAP, LAB_COUNT_CAP, OUTCOME_TABLES
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name`` as delivered, columns taken by name with its declared schema."""
-    return read_table(spark, data_dir, name)
+    """Table ``name`` as delivered, columns taken by name with its declared
+    schema: Parquet or, where there is none, headed CSV."""
+    parquet = matching_paths(spark, table_path(data_dir, name))
+    csv = [] if parquet else matching_paths(spark, table_path(data_dir, name, "csv"))
+    return read_table(spark, data_dir, name, "csv" if csv else "parquet")
 
 
 def typed_claims(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Every job that writes takes its folder from ``spark.checkpoint.dir``, the
 shared location the cluster names for lineage cuts, so executors on any host
-can read what another wrote. Writes overwrite, so a rerun after a failure
-replaces partial output instead of adding to it.
+can read what another wrote. Exports overwrite, so a rerun after a failure
+replaces partial output instead of adding to it; staged copies are new folders.
 """
 
 from __future__ import annotations
@@ -45,25 +45,24 @@ def fresh_path(spark: SparkSession, kind: str, name: str) -> str:
     return f"{work_path(spark, kind, name)}-{uuid.uuid4().hex}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the cluster's parallelism when it has
-    fewer partitions than that (a small or single-file input), so the copy's
-    readers get one split per core; a large input is left as it is, with no
-    shuffle."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path pattern, on any file system that
+    Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
 
 
-def stage_parquet(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Overwrite a Parquet copy of ``df`` at ``path`` and continue from it.
+def stage_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet copy of ``df`` to a new folder under ``path`` and
+    continue from it.
 
-    Reading back the exact path (never a name prefix) cuts the lineage, so a
-    lost executor later recomputes from the copy rather than the raw source.
+    Reading back that exact folder cuts the lineage, so a lost executor later
+    recomputes from the copy rather than the raw source. Earlier copies stay,
+    so results that haven't been read yet keep their files.
     """
-    df = df.repartition(partitions) if partitions else spread(df)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

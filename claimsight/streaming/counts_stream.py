@@ -18,7 +18,7 @@ from claimsight.operators.merge import read_keyed
 from claimsight.plans import sqlparts
 from claimsight.sources.storage import work_path
 from claimsight.specs import DRUG_COUNT_CAP, DRUG_COUNT_SCHEMA, LAB_COUNT_CAP, LAB_COUNT_SCHEMA
-from claimsight.streaming.sinks import path_exists, upsert_keyed
+from claimsight.streaming.sinks import run_upserts, table_stream_path
 
 KEYS = ["MemberID", "Year"]
 RESULT_COLUMNS = [
@@ -28,11 +28,11 @@ RESULT_COLUMNS = [
 ]
 
 
-def counts_source(spark, folder: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def counts_source(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def monthly_summaries(drugs: DataFrame, labs: DataFrame) -> DataFrame:
@@ -73,41 +73,21 @@ def finish(summaries: DataFrame) -> DataFrame:
     )
 
 
-def stream_monthly_counts(drugs: DataFrame, labs: DataFrame, out_dir: str, buckets: int = 64) -> str:
+def stream_monthly_counts(drugs: DataFrame, labs: DataFrame, out_dir: str) -> str:
     """Run the two count streams until the available input is consumed;
     returns the keyed result table's path."""
     table = f"{out_dir}/table"
-    staging = f"{out_dir}/staging"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            upsert_keyed(finish(batch), table, staging, KEYS, buckets)
-
-    query = (
-        monthly_summaries(drugs, labs)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .foreachBatch(process)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_upserts(finish(monthly_summaries(drugs, labs)), table, f"{out_dir}/checkpoint")
     return table
 
 
 def monthly_counts_stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member-year drug and lab summaries from the two monthly count streams."""
     out_dir = work_path(spark, "streams", "monthly_counts", data_dir)
-    drugs = counts_source(spark, data_dir, "drug_count.parquet", DRUG_COUNT_SCHEMA)
-    labs = counts_source(spark, data_dir, "lab_count.parquet", LAB_COUNT_SCHEMA)
+    drugs = counts_source(spark, table_stream_path(spark, data_dir, "drug_count"), DRUG_COUNT_SCHEMA)
+    labs = counts_source(spark, table_stream_path(spark, data_dir, "lab_count"), LAB_COUNT_SCHEMA)
     table = stream_monthly_counts(drugs, labs, out_dir)
-    if not path_exists(spark, table):
-        return spark.createDataFrame(
-            [],
-            "MemberID bigint, Year string, drugCount_max int, drugCount_min int, drugCount_ave double, "
-            "drugcount_months bigint, labCount_max int, labCount_min int, labCount_ave double, labcount_months bigint",
-        )
-    return read_keyed(spark, table).select(*RESULT_COLUMNS)
+    return read_keyed(spark, table, KEYS).select(*RESULT_COLUMNS)
 
 
 # --------------------------------------------------------------------------

@@ -44,10 +44,10 @@ def test_csv_export_keeps_text_as_delivered(spark, tmp_path):
     assert_same_rows(back, [(" 14", "Surgery\u00a0", None), ("7 ", None, "a,b")])
 
 
-def test_stage_parquet_replaces_earlier_copy(spark, tmp_path):
-    path = str(tmp_path / "copy")
-    stage_parquet(spark.range(10), path)
-    assert stage_parquet(spark.range(3), path).count() == 3
+def test_staging_again_keeps_an_unread_copy(spark, tmp_path):
+    first = stage_parquet(spark.range(10), str(tmp_path / "copy"))
+    assert stage_parquet(spark.range(3), str(tmp_path / "copy")).count() == 3
+    assert first.count() == 10
 
 
 def test_save_table_replaces_contents(spark, tmp_path):
