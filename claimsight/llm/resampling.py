@@ -43,12 +43,13 @@ def gram_slots(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
         for k in range(1, GRAM_BYTES):
             grams = grams[:-1] * np.uint64(257) + data[k:] if len(grams) > 1 else grams[:0]
         slots = (mix(grams) >> np.uint64(48)).astype(np.int64)
-        ends = np.maximum(at[:-1], at[1:] - GRAM_BYTES + 1)
+        starts = np.minimum(at[:-1], len(slots))
+        ends = np.maximum(starts, at[1:] - GRAM_BYTES + 1)
         same = np.concatenate([[0], np.cumsum(block.hashes[1:] == block.hashes[:-1]), [0]])
         low, high = block.offsets[:-1], np.maximum(block.offsets[1:] - 1, block.offsets[:-1])
         pairs = high - low
         repeats = np.where(pairs > 0, same[np.minimum(high, len(same) - 1)] - same[np.minimum(low, len(same) - 1)], 0)
-        yield first, slots, np.stack([at[:-1], ends]), np.stack([repeats, pairs - repeats])
+        yield first, slots, np.stack([starts, ends]), np.stack([repeats, pairs - repeats])
 
 
 def _count(targets: np.ndarray):
