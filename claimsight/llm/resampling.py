@@ -110,12 +110,18 @@ def _texts(docs: DataFrame) -> DataFrame:
 def dividing_ratio(log_ratio: np.ndarray, good: np.ndarray) -> float:
     """The log ratio from which documents count as good with the fewest errors
     on labelled ones; the lowest if several do."""
+    if not len(good):
+        return float("-inf")
     order = np.argsort(log_ratio, kind="stable")
     log_ratio, good = log_ratio[order], good[order]
     errors = np.concatenate([[0], np.cumsum(good)]) + np.concatenate([np.cumsum(~good[::-1])[::-1], [0]])
     first = np.concatenate([[True], log_ratio[1:] > log_ratio[:-1], [True]])
     best = np.flatnonzero(first)[np.argmin(errors[first])]
-    return float(log_ratio[best]) if 0 < best < len(good) else float("-inf") if best == 0 else float("inf")
+    if 0 < best < len(good):
+        # Documents that weren't learned from score a little lower than those
+        # that were, so the line runs midway.
+        return float(log_ratio[best - 1 : best + 1].mean())
+    return float("-inf") if best == 0 else float("inf")
 
 
 def importance(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> tuple[DataFrame, float]:
