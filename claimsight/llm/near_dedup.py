@@ -170,9 +170,9 @@ def _confirm(percent: int):
 
 
 def link_members(apart: dict, others: dict, percent: int) -> list[tuple[int, int]]:
-    """Links from the members ``apart`` to ``others`` that join different
-    components, as few as needed. Both hold lists of equal length: id,
-    component_id, bits and shingles."""
+    """Pairs of components that a link from the members ``apart`` to ``others``
+    joins, as few as needed. Both hold lists of equal length: component_id, bits
+    and shingles."""
     root = {p: p for p in [*apart["component_id"], *others["component_id"]]}
 
     def find(p):
@@ -183,14 +183,15 @@ def link_members(apart: dict, others: dict, percent: int) -> list[tuple[int, int
     bits = np.array([np.frombuffer(x, np.uint64) for x in others["bits"]])
     sets = [np.frombuffer(x, np.uint64) for x in others["shingles"]]
     links = []
-    for own, part, own_bits, shingles in zip(*(apart[k] for k in ("id", "component_id", "bits", "shingles"))):
+    for part, own_bits, shingles in zip(*(apart[k] for k in ("component_id", "bits", "shingles"))):
         near = np.flatnonzero(estimates(np.frombuffer(own_bits, np.uint64), bits) >= LOWEST_ESTIMATE)
         shingles = np.frombuffer(shingles, np.uint64)
         for j in near:
-            p, q = find(part), find(others["component_id"][j])
+            other = others["component_id"][j]
+            p, q = find(part), find(other)
             if p != q and alike(shingles, sets[j], percent):
                 root[p] = q
-                links.append((own, others["id"][j]))
+                links.append((part, other))
     return links
 
 
@@ -313,12 +314,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT, tex
         .sortWithinPartitions("task")
         .mapInArrow(_link_blocks(percent), "a long, b long")
     )
-    links = written(links.unionAll(more), "all_links")
-    found = components(links)
-    by_class = classes.select("id", "digest").join(found, "id").select("digest", "component_id")
+    # These links lead from component to component, so only those are searched.
+    joined = components(written(more, "joins")).select(
+        F.col("id").alias("component_id"), F.col("component_id").alias("joined_id")
+    )
     # The smallest document of a class stands for all with its set.
-    by_class = classes.select("id", "digest").join(by_class, "digest", "left").select(
-        "digest", F.coalesce("component_id", "id").alias("component_id")
+    by_class = (
+        classes.select("id", "digest").join(found, "id", "left")
+        .select("digest", F.coalesce("component_id", "id").alias("component_id"))
+        .join(joined, "component_id", "left")
+        .select("digest", F.coalesce("joined_id", "component_id").alias("component_id"))
     )
     return described.select("doc_id", "n_shingles", "digest").join(by_class, "digest", "left").select(
         "doc_id", "n_shingles",
