@@ -1,9 +1,10 @@
 """Benchmark items that leaked into documents, also reworded.
 
 Latent semantic retrieval finds candidates. Words are hashed to features and
-weighted by TF-IDF over all documents. A randomised decomposition of the
-benchmark's passages, of which each task adds up its share, gives the latent
-directions in which benchmark text varies. Documents are cut into passages of
+weighted by TF-IDF over all documents. Every 256 benchmark passages share a
+latent space, whose directions are those in which these passages vary. It has as
+many as the passages need, so none loses a part of its length, however large the
+benchmark is. Documents are cut into passages of
 32 words that overlap by half; one is a candidate when its cosine with a
 benchmark passage, taken along these directions, is high. Most passages hold so
 little of the benchmark's vocabulary that no cosine can be high, and end there.
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from claimsight.llm.words import PUNCTUATION, Block, text_words, word_blocks
 
 FEATURES = 1 << 16
-DIRECTIONS = 256
+# Benchmark passages that share a latent space.
+SPACE_PASSAGES = 256
 STEP = 16  # words from one passage to the next; a passage is two steps long
 COSINE = 0.5
 # Passages whose latent vectors are held at a time.
@@ -89,47 +91,22 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _rows(found)
 
 
-def _products(weights: np.ndarray, used: np.ndarray, probe: np.ndarray):
-    """This task's share of A'A @ probe, A holding a TF-IDF row per passage and
-    a column per feature in ``used``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((FEATURES, probe.shape[1]))
-        for block in _blocks(batches):
-            for first, end in zip(block.offsets[:-1], block.offsets[1:]):
-                for words in pieces(block.hashes[first:end]):
-                    f = features(words)
-                    row = weights[f] / np.linalg.norm(weights[f])
-                    np.add.at(total, f, row[:, None] * (row @ probe[np.searchsorted(used, f)]))
-        return _rows(total)
-
-    return run
-
-
 def word_weights(texts: DataFrame) -> np.ndarray:
     """Inverse document frequency of every feature over all steps of text."""
     counts = _summed(texts, _frequencies, 2)
     return np.log((counts[0, 1] + 1) / (np.minimum(counts[:, 0], counts[0, 1]) + 1)) + 1
 
 
-def latent_directions(texts: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features of ``texts``, and for each its part in the leading right
-    singular vectors of their TF-IDF matrix.
-
-    One pass multiplies the Gram matrix with random vectors and returns a
-    matrix of bounded size, from which the vectors follow by the Nystrom
-    formula.
-    """
-    used = np.flatnonzero(_summed(texts, _frequencies, 2)[:, 0])
-    if not len(used):
-        return used, np.zeros((0, 1))
-    size = min(DIRECTIONS + 16, len(used))
-    probe = np.linalg.qr(np.random.default_rng(5).standard_normal((len(used), size)))[0]
-    product = _summed(texts, _products(weights, used, probe), size)[used]
-    values, vectors = np.linalg.eigh(probe.T @ product)
-    sound = values > 1e-9 * values[-1]
-    left, _, _ = np.linalg.svd(product @ (vectors[:, sound] / np.sqrt(values[sound])), full_matrices=False)
-    return used, left[:, :DIRECTIONS]
+def latent_directions(passages: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of ``passages``, and for each its part in the right singular
+    vectors of their TF-IDF matrix, as many as span all passages."""
+    used = np.unique(np.concatenate(passages))
+    matrix = np.zeros((len(passages), len(used)))
+    for row, f in zip(matrix, passages):
+        np.add.at(row, np.searchsorted(used, f), weights[f] / np.linalg.norm(weights[f]))
+    values, vectors = np.linalg.eigh(matrix @ matrix.T)
+    sound = values > 1e-12 * values[-1]
+    return used, matrix.T @ (vectors[:, sound] / np.sqrt(values[sound]))
 
 
 class Space:
@@ -200,34 +177,36 @@ class Item:
         return (share, answer) if share >= ITEM_SHARE and answer >= ANSWER_SHARE else None
 
 
-def _search(items: list[tuple[int, str]], weights: np.ndarray, used: np.ndarray, directions: np.ndarray):
+def _search(items: list[tuple[int, str]], weights: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space = Space(weights, used, directions)
         known = [Item(*row) for row in items]
-        queries = [(k, features(p)) for k, item in enumerate(known) for p in pieces(item.words)]
-        owners = np.array([k for k, _ in queries], int)
-        queries = [space.passage_vectors(f, np.array([0]), np.array([len(f)])) for _, f in queries]
-        queries = np.concatenate(queries).T if queries else None
+        passages = [(k, features(p)) for k, item in enumerate(known) for p in pieces(item.words)]
+        spaces = []
+        for at in range(0, len(passages), SPACE_PASSAGES):
+            owners, texts = zip(*passages[at : at + SPACE_PASSAGES])
+            space = Space(weights, *latent_directions(texts, weights))
+            queries = [space.passage_vectors(f, np.array([0]), np.array([len(f)])) for f in texts]
+            spaces.append((space, owners, np.concatenate(queries).T))
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for block in word_blocks(batch.column("text"), PUNCTUATION):
-                if not len(block.hashes) or not len(owners):
+                if not len(block.hashes):
                     continue
                 text, starts = steps_of(block)
                 f = features(block.hashes)
-                near = space.near(f, starts, text)
                 ends = np.minimum(starts + 2 * STEP, block.offsets[text + 1])
-                for at in range(0, len(near), PASSAGES_AT_ONCE):
-                    some = near[at : at + PASSAGES_AT_ONCE]
-                    cosine = space.passage_vectors(f, starts[some], ends[some]) @ queries
-                    for row, query in zip(*np.nonzero(cosine >= COSINE)):
-                        i, start, k = text[some[row]], starts[some[row]], owners[query]
-                        item = known[k]
-                        low = max(block.offsets[i], start - len(item.words))
-                        high = min(block.offsets[i + 1], start + 2 * STEP + len(item.words))
-                        if shares := item.leaked(block.hashes[low:high]):
-                            key = (block.first + int(i), item.item_id)
-                            best[key] = max(best.get(key, shares), shares)
+                for space, owners, queries in spaces:
+                    near = space.near(f, starts, text)
+                    for at in range(0, len(near), PASSAGES_AT_ONCE):
+                        some = near[at : at + PASSAGES_AT_ONCE]
+                        cosine = space.passage_vectors(f, starts[some], ends[some]) @ queries
+                        for row, query in zip(*np.nonzero(cosine >= COSINE)):
+                            i, start, item = text[some[row]], starts[some[row]], known[owners[query]]
+                            low = max(block.offsets[i], start - len(item.words))
+                            high = min(block.offsets[i + 1], start + 2 * STEP + len(item.words))
+                            if shares := item.leaked(block.hashes[low:high]):
+                                key = (block.first + int(i), item.item_id)
+                                best[key] = max(best.get(key, shares), shares)
             rows = sorted(best)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array([r for r, _ in rows], pa.int64())),
@@ -253,12 +232,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = 10_000) ->
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     weights = word_weights(texts)
-    space = latent_directions(rows.select("text"), weights)
     found, block = None, []
 
     def search(block: list) -> DataFrame:
         return texts.mapInArrow(
-            _search(block, weights, *space), "doc_id long, item_id long, item_share double, answer_share double"
+            _search(block, weights), "doc_id long, item_id long, item_share double, answer_share double"
         )
 
     for row in rows.toLocalIterator():
