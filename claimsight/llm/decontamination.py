@@ -1,20 +1,23 @@
 """Benchmark items that leaked into documents, also reworded.
 
 Latent semantic retrieval finds candidates. Words are hashed to features and
-weighted by TF-IDF over all documents. Every 256 benchmark passages share a
-latent space, whose directions are those in which these passages vary. It has as
-many as the passages need, so none loses a part of its length, however large the
-benchmark is. Documents are cut into passages of
-32 words that overlap by half; one is a candidate when its cosine with a
-benchmark passage, taken along these directions, is high. Most passages hold so
-little of the benchmark's vocabulary that no cosine can be high, and end there.
-
-A candidate is a leak when enough of the item's words appear around the passage
+weighted by TF-IDF over all documents. Up to 256 benchmark items of similar
+length share a latent space, whose directions are those in which they vary. It has
+as many as the items need, so none loses a part of its length, however large the
+benchmark is. Documents are cut into
+windows that overlap, whose length follows the item's, so that any stretch of up
+to twice the item's words lies in one window. A window is a candidate when its
+product with the item, taken along these directions, is at least what the item's
+lightest words give that suffice for a leak; no leak has less. Most windows hold
+so little of the benchmark's vocabulary that they end before.
+
+A candidate is a leak when enough of the item's words appear in such a stretch
 in the item's order (the longest common subsequence), those of its answer too.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from operator import or_
@@ -27,14 +30,14 @@ from pyspark.sql import functions as F
 from claimsight.llm.words import PUNCTUATION, Block, text_words, word_blocks
 
 FEATURES = 1 << 16
-# Benchmark passages that share a latent space.
-SPACE_PASSAGES = 256
-STEP = 16  # words from one passage to the next; a passage is two steps long
-COSINE = 0.5
-# Passages whose latent vectors are held at a time.
-PASSAGES_AT_ONCE = 512
-# A longer benchmark text is several passages of equal length.
-LONGEST_PASSAGE = 64
+# Benchmark items that share a latent space.
+SPACE_ITEMS = 256
+STEP = 16  # words of text over which a word's occurrences are counted
+WINDOW_STEPS = 4
+# A leaked item's words are in a stretch of text at most this much longer.
+STRETCH = 2
+# Words whose latent vectors are held at a time.
+WORDS_AT_ONCE = 1 << 14
 ITEM_SHARE = 0.7
 ANSWER_SHARE = 0.5
 
@@ -43,18 +46,19 @@ def features(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(48)).astype(np.int64)
 
 
-def steps_of(block: Block) -> tuple[np.ndarray, np.ndarray]:
+def steps_of(block: Block, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
     """The text of every step in a block, and where it starts."""
     counts = np.diff(block.offsets)
-    steps = -(-counts // STEP)
+    steps = -(-counts // step)
     text = np.repeat(np.arange(len(counts)), steps)
     nth = np.arange(len(text)) - np.repeat(np.cumsum(steps) - steps, steps)
-    return text, block.offsets[text] + nth * STEP
+    return text, block.offsets[text] + nth * step
 
 
-def pieces(words: np.ndarray) -> list[np.ndarray]:
-    """A benchmark text's words as passages of at most ``LONGEST_PASSAGE``."""
-    return np.array_split(words, -(-len(words) // LONGEST_PASSAGE)) if len(words) else []
+def step_for(words: int) -> int:
+    """The power of two by which windows for an item of ``words`` words advance:
+    all but one step of a window take in the longest stretch."""
+    return 1 << max(-(-STRETCH * words // (WINDOW_STEPS - 1)) - 1, 0).bit_length()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
@@ -97,47 +101,66 @@ def word_weights(texts: DataFrame) -> np.ndarray:
     return np.log((counts[0, 1] + 1) / (np.minimum(counts[:, 0], counts[0, 1]) + 1)) + 1
 
 
-def latent_directions(passages: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features of ``passages``, and for each its part in the right singular
-    vectors of their TF-IDF matrix, as many as span all passages."""
-    used = np.unique(np.concatenate(passages))
-    matrix = np.zeros((len(passages), len(used)))
-    for row, f in zip(matrix, passages):
-        np.add.at(row, np.searchsorted(used, f), weights[f] / np.linalg.norm(weights[f]))
-    values, vectors = np.linalg.eigh(matrix @ matrix.T)
-    sound = values > 1e-12 * values[-1]
-    return used, matrix.T @ (vectors[:, sound] / np.sqrt(values[sound]))
-
-
 class Space:
-    """Maps words to TF-IDF vectors along the latent directions."""
-
-    def __init__(self, weights: np.ndarray, used: np.ndarray, directions: np.ndarray):
-        self.squares = (weights**2).astype(np.float32)
-        self.inside = np.zeros(FEATURES, np.float32)
-        self.inside[used] = self.squares[used]
-        # Features that no benchmark text has share the last row, of zeros.
+    """The latent space of some benchmark items: the right singular vectors of
+    their TF-IDF matrix, as many as span all items."""
+
+    def __init__(self, weights: np.ndarray, items: list[Item]):
+        texts = [features(item.words) for item in items]
+        used = np.unique(np.concatenate(texts))
+        matrix = np.zeros((len(items), len(used)))
+        for row, f in zip(matrix, texts):
+            np.add.at(row, np.searchsorted(used, f), weights[f])
+        values, vectors = np.linalg.eigh(matrix @ matrix.T)
+        sound = values > 1e-12 * values[-1]
+        directions = matrix.T @ (vectors[:, sound] / np.sqrt(values[sound]))
+        self.items = items
+        self.queries = (matrix @ directions).T.astype(np.float32)
+        # What the lightest words that suffice for a leak add to a product, less
+        # what rounding may take.
+        self.least = np.array([0.999 * np.sort(weights[f] ** 2)[: item.needed].sum() for f, item in zip(texts, items)])
+        self.squares = np.zeros(FEATURES, np.float32)
+        self.squares[used] = weights[used] ** 2
+        # Features that no item has share the last row, of zeros.
         self.row = np.full(FEATURES, len(used), np.int32)
         self.row[used] = np.arange(len(used))
         vectors = weights[used, None] * directions
         self.vectors = np.append(vectors, np.zeros((1, vectors.shape[1])), axis=0).astype(np.float32)
 
-    def passage_vectors(self, f: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The latent part of each passage's TF-IDF vector of length 1."""
-        at = starts[:, None] + np.arange((ends - starts).max(initial=0))
-        inside = at < ends[:, None]
-        f = f[np.minimum(at, len(f) - 1)]
-        squares = np.where(inside, self.squares[f], 0).sum(axis=1)
-        rows = np.where(inside, self.row[f], len(self.vectors) - 1)
-        return self.vectors[rows].sum(axis=1) / np.sqrt(squares)[:, None]
-
     def near(self, f: np.ndarray, starts: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """Passages with enough of the benchmark's vocabulary for a cosine of
-        ``COSINE``: no cosine exceeds the square root of its share."""
-        share = [np.add.reduceat(table[f], starts) for table in (self.inside, self.squares)]
-        for sums in share:
-            sums[:-1] += np.where(text[1:] == text[:-1], sums[1:], 0)
-        return np.flatnonzero(share[0] >= COSINE**2 * share[1])
+        """Windows with enough of the items' vocabulary to hold one of them."""
+        steps = np.add.reduceat(self.squares[f], starts)
+        sums = steps.copy()
+        for k in range(1, WINDOW_STEPS):
+            sums[:-k] += np.where(text[k:] == text[:-k], steps[k:], 0)
+        return np.flatnonzero(sums >= self.least.min())
+
+    def latent(self, f: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The latent vector of each step's words."""
+        width, total = int((ends - starts).max()), 0
+        for begin in range(0, width, WORDS_AT_ONCE):
+            at = starts[:, None] + np.arange(begin, min(begin + WORDS_AT_ONCE, width))
+            rows = np.where(at < ends[:, None], self.row[f[np.minimum(at, len(f) - 1)]], len(self.vectors) - 1)
+            total = total + self.vectors[rows].sum(axis=1)
+        return total
+
+    def candidates(self, f: np.ndarray, starts: np.ndarray, ends: np.ndarray, text: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Windows, each named by its first step, and items whose product allows
+        for a leak. Windows share steps, so vectors are taken of these."""
+        near = self.near(f, starts, text)
+        at_once = max(WORDS_AT_ONCE // int((ends - starts).max()), 1)
+        for first in range(0, len(near), at_once):
+            windows = near[first : first + at_once]
+            steps = np.minimum(windows[:, None] + np.arange(WINDOW_STEPS), len(text) - 1)
+            needed, place = np.unique(steps, return_inverse=True)
+            place = place.reshape(steps.shape)
+            products = self.latent(f, starts[needed], ends[needed]) @ self.queries
+            total = products[place[:, 0]]
+            for k in range(1, WINDOW_STEPS):
+                inside = (text[steps[:, k]] == text[windows]) & (steps[:, k] == windows + k)
+                total += np.where(inside[:, None], products[place[:, k]], 0)
+            for window, item in zip(*np.nonzero(total >= self.least)):
+                yield int(windows[window]), int(item)
 
 
 def common_in_order(words: int, matches: list[int]) -> int:
@@ -162,50 +185,62 @@ class Item:
         cut = text.rstrip().rstrip(".!?").rfind(". ") + 1
         before = len(text_words(text[:cut], PUNCTUATION)) if cut else len(self.words) * 2 // 3
         self.answer = len(self.words) - before
+        self.needed = math.ceil(ITEM_SHARE * len(self.words) - 1e-9)
         self.places: dict[int, int] = {}
         for k, word in enumerate(self.words):
             self.places[int(word)] = self.places.get(int(word), 0) | 1 << k
 
-    def leaked(self, around: np.ndarray) -> tuple[float, float] | None:
-        """Shares of the item and of its answer found in order, if enough are."""
-        matches = [m for m in map(self.places.get, around.tolist()) if m]
-        if reduce(or_, matches, 0).bit_count() < ITEM_SHARE * len(self.words):
+    def leaked(self, window: np.ndarray) -> tuple[float, float] | None:
+        """The largest shares of the item and of its answer that a stretch of
+        the window holds in order, if enough are."""
+        places = list(map(self.places.get, window.tolist()))
+        if reduce(or_, filter(None, places), 0).bit_count() < self.needed:
             return None
-        found = common_in_order(len(self.words), matches)
-        share = found.bit_count() / len(self.words)
-        answer = (found >> (len(self.words) - self.answer)).bit_count() / max(self.answer, 1)
-        return (share, answer) if share >= ITEM_SHARE and answer >= ANSWER_SHARE else None
+        found = [(at, m) for at, m in enumerate(places) if m]
+        best, end, checked = None, 0, 0
+        for first, (at, _) in enumerate(found):
+            while end < len(found) and found[end][0] < at + STRETCH * len(self.words):
+                end += 1
+            # A stretch that ends where the one before did holds nothing new.
+            if end == checked or end - first < self.needed:
+                continue
+            checked = end
+            matches = [m for _, m in found[first:end]]
+            if reduce(or_, matches).bit_count() < self.needed:
+                continue
+            common = common_in_order(len(self.words), matches)
+            answer = (common >> (len(self.words) - self.answer)).bit_count() / max(self.answer, 1)
+            if common.bit_count() >= self.needed and answer >= ANSWER_SHARE:
+                shares = common.bit_count() / len(self.words), answer
+                best = max(best or shares, shares)
+        return best
 
 
 def _search(items: list[tuple[int, str]], weights: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = [Item(*row) for row in items]
-        passages = [(k, features(p)) for k, item in enumerate(known) for p in pieces(item.words)]
-        spaces = []
-        for at in range(0, len(passages), SPACE_PASSAGES):
-            owners, texts = zip(*passages[at : at + SPACE_PASSAGES])
-            space = Space(weights, *latent_directions(texts, weights))
-            queries = [space.passage_vectors(f, np.array([0]), np.array([len(f)])) for f in texts]
-            spaces.append((space, owners, np.concatenate(queries).T))
+        by_step: dict[int, list[Item]] = {}
+        for item in (Item(*row) for row in items):
+            if len(item.words):
+                by_step.setdefault(step_for(len(item.words)), []).append(item)
+        spaces = {
+            step: [Space(weights, some[at : at + SPACE_ITEMS]) for at in range(0, len(some), SPACE_ITEMS)]
+            for step, some in by_step.items()
+        }
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for block in word_blocks(batch.column("text"), PUNCTUATION):
                 if not len(block.hashes):
                     continue
-                text, starts = steps_of(block)
                 f = features(block.hashes)
-                ends = np.minimum(starts + 2 * STEP, block.offsets[text + 1])
-                for space, owners, queries in spaces:
-                    near = space.near(f, starts, text)
-                    for at in range(0, len(near), PASSAGES_AT_ONCE):
-                        some = near[at : at + PASSAGES_AT_ONCE]
-                        cosine = space.passage_vectors(f, starts[some], ends[some]) @ queries
-                        for row, query in zip(*np.nonzero(cosine >= COSINE)):
-                            i, start, item = text[some[row]], starts[some[row]], known[owners[query]]
-                            low = max(block.offsets[i], start - len(item.words))
-                            high = min(block.offsets[i + 1], start + 2 * STEP + len(item.words))
-                            if shares := item.leaked(block.hashes[low:high]):
-                                key = (block.first + int(i), item.item_id)
+                for step, some in spaces.items():
+                    text, starts = steps_of(block, step)
+                    last = block.offsets[text + 1]
+                    ends = np.minimum(starts + step, last)
+                    for space in some:
+                        for at, k in space.candidates(f, starts, ends, text):
+                            item, window = space.items[k], slice(starts[at], min(starts[at] + WINDOW_STEPS * step, last[at]))
+                            key = (block.first + int(text[at]), item.item_id)
+                            if best.get(key) != (1, 1) and (shares := item.leaked(block.hashes[window])):
                                 best[key] = max(best.get(key, shares), shares)
             rows = sorted(best)
             yield pa.RecordBatch.from_arrays(
