@@ -24,18 +24,18 @@ BANDS = 32
 CONTAINMENT = 0.8
 
 # Short notices by which texts name their license.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This program is licensed under the GNU General Public License, version 2.",
-    "LGPL-3.0": "Licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "Licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "BSD": "Use of this source code is governed by a BSD-style license.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related rights.",
+NOTICES: dict[str, tuple[str, ...]] = {
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
+    "MIT": ("Released under the MIT License.",),
+    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
+    "GPL-2.0": ("This program is licensed under the GNU General Public License, version 2.",),
+    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3.",),
+    "AGPL-3.0": ("Licensed under the GNU Affero General Public License, version 3.",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "BSD": ("Use of this source code is governed by a BSD-style license.",),
+    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
+    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related rights.",),
 }
 
 
@@ -57,25 +57,43 @@ def _least(pairs: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def half_window(words: int) -> int:
-    """The power of two, 8 at least, that a notice of ``words`` words fits in."""
-    return 1 << max(3, (max(words, 1) - 1).bit_length())
-
-
-def without_overlaps(rows: list[tuple]) -> list[tuple]:
-    """Of sorted finds (text, notice, first, end, containment) of one notice
-    that overlap, the one contained most."""
-    kept: list[tuple] = []
-    for row in rows:
-        if kept and kept[-1][:2] == row[:2] and row[2] < kept[-1][3]:
-            kept[-1] = max(kept[-1], row, key=lambda r: r[4])
-        else:
-            kept.append(row)
-    return kept
-
-
-def _scan(notices: dict[str, str], containment: float):
+    """The power of two, 2 at least, that a notice of ``words`` words fits in."""
+    return 1 << max(1, (max(words, 1) - 1).bit_length())
+
+
+def without_overlaps(rows: set[tuple]) -> list[tuple]:
+    """Of finds (text, notice, first, end, containment, pairs) whose words
+    overlap, the one contained most, and the longest of these."""
+    kept: dict[int, list[tuple]] = {}
+    for row in sorted(rows, key=lambda r: (-r[4], -r[5], r)):
+        others = kept.setdefault(row[0], [])
+        if all(row[3] <= other[2] or other[3] <= row[2] for other in others):
+            others.append(row)
+    return sorted(row for others in kept.values() for row in others)
+
+
+def places(pairs: np.ndarray, own: np.ndarray, containment: float) -> Iterator[tuple[float, int, int]]:
+    """Each place of a notice with the sorted word pairs ``own``: its
+    containment, and the first and last pair of the shortest stretch that holds
+    as many of them."""
+    which = np.minimum(np.searchsorted(own, pairs), len(own) - 1)
+    found = [(int(at), int(which[at])) for at in np.flatnonzero(own[which] == pairs)]
+    while (distinct := len({k for _, k in found})) >= containment * len(own):
+        latest: dict[int, int] = {}
+        best = None
+        for at, k in found:
+            latest.pop(k, None)
+            latest[k] = at
+            first = next(iter(latest.values()))
+            if len(latest) == distinct and (best is None or at - first < best[1] - best[0]):
+                best = first, at
+        yield distinct / len(own), *best
+        found = [(at, k) for at, k in found if not best[0] <= at <= best[1]]
+
+
+def _scan(notices: dict[str, tuple[str, ...]], containment: float):
     by_half: dict[int, list] = {}
-    for name, text in notices.items():
+    for name, text in ((name, text) for name, texts in notices.items() for text in texts):
         words = text_words(text, PUNCTUATION)
         if len(words) > 1:
             pairs = word_pairs(words)
@@ -83,16 +101,6 @@ def _scan(notices: dict[str, str], containment: float):
                 (name, np.unique(pairs), _least(pairs, np.array([0]))[:, 0])
             )
 
-    def best_in(pairs: np.ndarray, among: list):
-        """The notice that is contained most, with the first and last word."""
-        found = None
-        for name, own, _ in among:
-            share = np.isin(own, pairs).mean()
-            if share >= containment and (found is None or (share, len(own)) > found[:2]):
-                at = np.flatnonzero(np.isin(pairs, own))
-                found = (share, len(own), name, int(at[0]), int(at[-1]) + 1)
-        return found
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = set()
@@ -101,7 +109,8 @@ def _scan(notices: dict[str, str], containment: float):
                     continue
                 pairs = word_pairs(block.hashes)
                 counts = np.diff(block.offsets)
-                for half, among in by_half.items():
+                smallest = None
+                for half, among in sorted(by_half.items()):
                     # Where each half window begins, text by text.
                     halves = -(-np.maximum(counts - 1, 0) // half)
                     text_of = np.repeat(np.arange(len(counts)), halves)
@@ -109,22 +118,23 @@ def _scan(notices: dict[str, str], containment: float):
                         continue
                     nth = np.arange(len(text_of)) - np.repeat(np.cumsum(halves) - halves, halves)
                     starts = block.offsets[text_of] + nth * half
-                    least = _least(pairs, starts)
+                    if smallest is None:
+                        smallest = half, np.cumsum(halves) - halves, _least(pairs, starts)
+                        least = smallest[2]
+                    else:  # a larger half is several of the smallest
+                        least = np.minimum.reduceat(smallest[2], smallest[1][text_of] + nth * (half // smallest[0]), axis=1)
                     # A window is a half and the next one of the same text.
                     paired = np.append(text_of[1:] == text_of[:-1], False)
                     following = np.append(least[:, 1:], least[:, -1:], axis=1)
                     least = np.where(paired, np.minimum(least, following), least)
-                    hit = np.zeros(len(starts), bool)
-                    for _, _, own in among:
-                        hit |= (least == own[:, None]).any(axis=0)
-                    for w in np.flatnonzero(hit):
-                        text, start = text_of[w], starts[w]
-                        end = min(start + 2 * half, block.offsets[text + 1])
-                        if found := best_in(pairs[start : end - 1], among):
-                            share, _, name, first, last = found
-                            origin = start - block.offsets[text]
-                            rows.add((block.first + int(text), name, int(origin + first), int(origin + last) + 1, float(share)))
-            rows = without_overlaps(sorted(rows))
+                    for name, own, values in among:
+                        for w in np.flatnonzero((least == values[:, None]).any(axis=0)):
+                            text, start = text_of[w], starts[w]
+                            end = min(start + 2 * half, block.offsets[text + 1])
+                            origin = int(start - block.offsets[text])
+                            for share, first, last in places(pairs[start : end - 1], own, containment):
+                                rows.add((block.first + int(text), name, origin + first, origin + last + 2, share, len(own)))
+            rows = without_overlaps(rows)
             ids = batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([r[1] for r in rows], pa.string()), pa.array([r[2] for r in rows], pa.int64()),
@@ -136,13 +146,13 @@ def _scan(notices: dict[str, str], containment: float):
 
 
 def license_notices(
-    docs: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT
+    docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES, containment: float = CONTAINMENT
 ) -> DataFrame:
     """One row per notice found: doc_id, license, first_word and end_word (its
     place among the text's words, the end exclusive), containment.
 
     Words are runs of letters, digits and bytes beyond ASCII, A-Z lower-cased.
-    Where several notices fit one window, the one contained most is returned.
+    Of notices whose words overlap, the one contained most is returned.
     Texts with fewer than two words, null ones among them, have no notice.
     Rows without a doc_id are left out; rows that repeat one each count. An
     empty table gives an empty result. Other columns of ``docs`` are not read.
