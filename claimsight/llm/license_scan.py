@@ -23,19 +23,102 @@ from claimsight.llm.words import PUNCTUATION, mix, text_words, word_blocks
 BANDS = 32
 CONTAINMENT = 0.8
 
-# Short notices by which texts name their license.
+_GPL_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+    "any later version."
+)
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:"
+)
+
+
+def _short(*names: str) -> tuple[str, ...]:
+    """Common wordings around each name of a license."""
+    return tuple(text.format(name) for name in names for text in ("under the {}", "License: {}"))
+
+
+# Texts by which a license is recognised: short notices, standard file headers
+# and the opening grant or conditions of full license texts.
 NOTICES: dict[str, tuple[str, ...]] = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "MIT": ("Released under the MIT License.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "GPL-2.0": ("This program is licensed under the GNU General Public License, version 2.",),
-    "LGPL-3.0": ("Licensed under the GNU Lesser General Public License, version 3.",),
-    "AGPL-3.0": ("Licensed under the GNU Affero General Public License, version 3.",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "BSD": ("Use of this source code is governed by a BSD-style license.",),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related rights.",),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0.",
+        *_short("Apache License 2.0", "Apache 2.0 license", "Apache-2.0"),
+        "Apache License Version 2.0, January 2004",
+        "SPDX-License-Identifier: Apache-2.0",
+    ),
+    "MIT": (
+        "Released under the MIT License.",
+        *_short("MIT License"),
+        "License: MIT",
+        "The MIT License (MIT)",
+        "SPDX-License-Identifier: MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions:",
+    ),
+    "GPL-3.0": (
+        "This work is licensed under the GNU General Public License, version 3.",
+        "under the GNU General Public License version 3",
+        *_short("GPL-3.0", "GPLv3"),
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "SPDX-License-Identifier: GPL-3.0",
+        _GPL_HEADER.format("General Public", 3),
+    ),
+    "GPL-2.0": (
+        "This program is licensed under the GNU General Public License, version 2.",
+        "under the GNU General Public License version 2",
+        *_short("GPL-2.0", "GPLv2"),
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        "SPDX-License-Identifier: GPL-2.0",
+        _GPL_HEADER.format("General Public", 2),
+    ),
+    "LGPL-3.0": (
+        "Licensed under the GNU Lesser General Public License, version 3.",
+        *_short("LGPL-3.0", "LGPLv3"),
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+        "SPDX-License-Identifier: LGPL-3.0",
+        _GPL_HEADER.format("Lesser General Public", 3),
+    ),
+    "AGPL-3.0": (
+        "Licensed under the GNU Affero General Public License, version 3.",
+        *_short("AGPL-3.0", "AGPLv3"),
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+        "SPDX-License-Identifier: AGPL-3.0",
+        _GPL_HEADER.format("Affero General Public", 3),
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        *_short("Mozilla Public License 2.0", "MPL-2.0"),
+        "Mozilla Public License Version 2.0",
+        "SPDX-License-Identifier: MPL-2.0",
+    ),
+    "BSD": (
+        "Use of this source code is governed by a BSD-style license.",
+        *_short("BSD License", "BSD 2-Clause", "BSD 3-Clause"),
+        "License: BSD",
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        _BSD_CONDITIONS,
+    ),
+    "CC-BY-4.0": (
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        *_short("CC BY 4.0"),
+        "SPDX-License-Identifier: CC-BY-4.0",
+    ),
+    "CC-BY-NC-4.0": (
+        "Licensed under CC BY-NC 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    ),
+    "CC0-1.0": (
+        "To the extent possible under law, the author has waived all copyright and related rights.",
+        *_short("CC0 1.0"),
+        "SPDX-License-Identifier: CC0-1.0",
+    ),
 }
 
 
