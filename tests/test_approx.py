@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from claimsight.functions.text import top_coded
 from claimsight.plans import approx, inputs
 
-from conftest import data_dir
+from comparing import data_dir
 
 ODD = data_dir("odd")
 

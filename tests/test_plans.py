@@ -14,7 +14,7 @@ from claimsight.operators.claims import (
 from claimsight.plans import features, inputs, reports
 from claimsight.specs import CLAIMS_SCHEMA
 
-from conftest import data_dir
+from comparing import data_dir
 
 SMALL = data_dir("sf0.001")
 

@@ -19,7 +19,7 @@ from claimsight.specs import (
     SPINE_COLUMNS,
 )
 
-from conftest import assert_same_rows, data_dir
+from comparing import assert_same_rows, data_dir
 
 ODD = data_dir("odd")
 

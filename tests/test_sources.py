@@ -9,7 +9,7 @@ from claimsight.sources.storage import save_table, stage_parquet
 from claimsight.sources.tables import read_table
 from claimsight.specs import CLAIMS_SCHEMA
 
-from conftest import assert_same_rows, data_dir
+from comparing import assert_same_rows, data_dir
 
 SMALL = data_dir("sf0.001")
 
