@@ -3,6 +3,7 @@
 from claimsight.sources.storage import (
     export_csv,
     export_parquet,
+    save_bucketed,
     save_table,
     shared_dir,
     stage_parquet,
@@ -12,5 +13,5 @@ from claimsight.sources.tables import read_csv, read_parquet, read_table, table_
 
 __all__ = [
     "export_csv", "export_parquet", "read_csv", "read_parquet", "read_table",
-    "save_table", "shared_dir", "stage_parquet", "table_path", "work_path",
+    "save_bucketed", "save_table", "shared_dir", "stage_parquet", "table_path", "work_path",
 ]

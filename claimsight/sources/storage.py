@@ -100,6 +100,28 @@ def export_csv(
     )
 
 
+def save_bucketed(df: DataFrame, name: str, path: str, keys: list[str], buckets: int | None = None) -> DataFrame:
+    """Catalog table ``name`` at ``path`` with its rows dealt to buckets by
+    ``keys``, one sorted file each, read back from the catalog.
+
+    Tables with the same keys and number of buckets join and group on these
+    keys without a shuffle. The number defaults to the session's shuffle
+    partitions. An earlier table of that name is replaced.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        df.repartition(buckets, *keys)
+        .write.mode("overwrite")
+        .format("parquet")
+        .option("path", path)
+        .bucketBy(buckets, *keys)
+        .sortBy(*keys)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def save_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Create or replace catalog table ``name`` (stored at ``path`` when given)
     and return the table read back from the catalog."""
