@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsight.sources.tables import CSV_FORMAT
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared work folder: ``spark.checkpoint.dir`` (or the
@@ -86,16 +88,15 @@ def export_csv(
         .option("header", header)
         .option("nullValue", "")
         .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_FORMAT)
         .csv(path)
     )
     return (
         df.sparkSession.read.schema(df.schema)
         .option("header", header)
         .option("enforceSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .options(**CSV_FORMAT)
         .csv(path)
     )
 

@@ -4,11 +4,16 @@ Parquet is read with the declared schema, which Spark resolves by column name:
 extra columns are never read (column pruning reaches the scan) and a missing
 column reads as NULL. Headered CSV is read as text and each declared column is
 then picked by name and converted, so the physical column order never matters.
+
+A quoted CSV field may hold commas, line breaks and doubled quotes. Where a
+record ends can then only be told from the start of its file, so one task reads
+a file: a large table should come as a folder of files. Where records end in
+CR LF, a CR LF inside a field reads as LF.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,17 +21,32 @@ from claimsight.functions.text import int_text
 from claimsight.specs import SCHEMAS
 
 
+# How fields are quoted and spaces kept, in files read and written alike.
+CSV_FORMAT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# An instant that names its zone.
+_ZONED = r"(?i)(z|utc|[+-][0-9]{2}:?[0-9]{2})$"
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` in a folder holding one file or folder per table."""
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def _instant(text: Column) -> Column:
+    """Text as an instant, in UTC unless it names a zone; else NULL."""
+    zone = F.when(text.rlike(_ZONED), "").when(text.contains(":"), "Z").otherwise(" 00:00:00Z")
+    return F.concat(text, zone).try_cast("timestamp")
+
+
 def _convert(name: str, type_: T.DataType):
     c = F.col(name)
     if isinstance(type_, T.StringType):
         return c.alias(name)
     if isinstance(type_, (T.LongType, T.IntegerType, T.ShortType)):
         return int_text(c, type_.simpleString()).alias(name)
+    if isinstance(type_, T.TimestampType):
+        return _instant(c.cast("string")).alias(name)
     return c.try_cast(type_).alias(name)
 
 
@@ -51,8 +71,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("mode", "PERMISSIVE")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .options(**CSV_FORMAT)
         .csv(path)
     )
     present = {c.lower(): c for c in raw.columns}
