@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -36,6 +37,10 @@ def _norm(v):
         v = float(v)
     if isinstance(v, float):
         return "nan" if math.isnan(v) else v
+    if isinstance(v, Row):
+        v = v.asDict()
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
@@ -43,13 +48,19 @@ def _norm(v):
     return v
 
 
+def _rounded(v):
+    if isinstance(v, tuple):
+        return tuple(_rounded(x) for x in v)
+    return round(v, 5) if isinstance(v, float) else v
+
+
 def _key(row):
     out = []
     for v in row:
         if isinstance(v, float):
             v = round(v, 5)
         if isinstance(v, tuple):
-            v = tuple((k, round(x, 5) if isinstance(x, float) else x) for k, x in v)
+            v = repr(_rounded(v))
         out.append((v is None, str(type(v)), v if v is not None else 0))
     return tuple(out)
 
