@@ -68,8 +68,13 @@ class LineRuns:
             self.spark.sql(f"DROP TABLE {name}")
 
     def _merged(self, names: list[str]) -> DataFrame:
-        rows = reduce(DataFrame.unionByName, [self.spark.table(name) for name in names])
-        return rows.groupBy("line").agg(F.sum("docs").alias("docs"), F.max("newest").alias("newest"))
+        def merge(a: DataFrame, b: DataFrame) -> DataFrame:
+            b = b.select("line", F.col("docs").alias("_docs"), F.col("newest").alias("_newest"))
+            docs = F.coalesce("docs", F.lit(0)) + F.coalesce("_docs", F.lit(0))
+            newest = F.greatest("newest", "_newest")
+            return a.join(b.hint("merge"), "line", "full").select("line", docs.alias("docs"), newest.alias("newest"))
+
+        return reduce(merge, [self.spark.table(name) for name in names])
 
     def add(self, sightings: DataFrame) -> None:
         """Take in a batch of (line, doc_id) rows. A document's rows must all
