@@ -4,9 +4,10 @@ The member-year aggregate is one ``groupBy(MemberID, Year).agg(...)`` holding
 108 of the 115 features. Every aggregate in it (counts, min/max, mean, sample
 deviation, conditional counts) combines partially on the map side, so a
 catch-all member that owns a third of the lines is reduced on every map task
-before the shuffle. The seven distinct counts are exact and come from a
-separate deduplication keyed by (member, year, column, value), so even the
-hot member's distinct values spread over many tasks.
+before the shuffle. The seven distinct counts are exact. For categories, the
+counts of the standard values say which of them occur; only identifiers and
+other values need a deduplication keyed by (member, year, column, value), in
+which even the hot member's values spread over many tasks.
 """
 
 from __future__ import annotations
@@ -120,17 +121,42 @@ def distinct_counts(claims: DataFrame) -> DataFrame:
     return distinct_values(claims).distinct().groupBy(*KEYS).agg(*distinct_count_aggregates())
 
 
-def _with_distinct_counts(aggregated: DataFrame, claims: DataFrame, columns: list[str]) -> DataFrame:
-    """Join the distinct counts to a member-year aggregate. Both sides come out
+def _category_slots() -> dict[str, tuple[str, list]]:
+    """Category column -> (slot prefix, slots)."""
+    return {column: (prefix, slots) for column, prefix, slots in SLOT_TABLES.values()}
+
+
+def values_without_slot(claims: DataFrame) -> DataFrame:
+    """The rows of ``distinct_values`` whose value no slot counts: identifiers,
+    and category values outside their vocabulary. The latter are rare and come
+    from one look at all category columns."""
+    slots = _category_slots()
+    identifiers, others = [], []
+    for i, (_, src) in enumerate(DISTINCT_FEATURES):
+        if src in slots:
+            known = [v for v in slots[src][1] if v is not None]
+            others.append(F.when(~F.col(src).isin(known), F.struct(F.lit(i).alias("_f"), F.col(src).alias("_v"))))
+        else:
+            identifiers.append(claims.select(*KEYS, F.lit(i).alias("_f"), F.col(src).alias("_v")))
+    unusual = claims.where(F.coalesce(*others).isNotNull())
+    values = unusual.select(*KEYS, F.inline(F.array_compact(F.array(*others))))
+    return reduce(DataFrame.unionAll, [*identifiers, values]).filter(F.col("_v").isNotNull())
+
+
+def _with_distinct_counts(aggregated: DataFrame, counts: DataFrame, columns: list[str], slots: bool = False) -> DataFrame:
+    """Join distinct ``counts`` to a member-year aggregate. Both sides come out
     of aggregations hash-partitioned on (member, year), so the join adds no
-    shuffle; a member-year absent from the distinct side has 0 in every
-    distinct count."""
-    names = {name for name, _ in DISTINCT_FEATURES}
-    joined = aggregated.join(distinct_counts(claims), KEYS, "left")
-    return joined.select(
-        *KEYS,
-        *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c in names else F.col(c) for c in columns],
-    )
+    shuffle; a member-year absent from ``counts`` has 0 in every count. With
+    ``slots``, each category also counts its slots in use."""
+    out = {}
+    for name, src in DISTINCT_FEATURES:
+        out[name] = F.coalesce(F.col(name), F.lit(0).cast("bigint"))
+        if slots and src in _category_slots():
+            prefix, values = _category_slots()[src]
+            used = [(F.col(f"{prefix}{i}") > 0).cast("bigint") for i, v in enumerate(values, 1) if v is not None]
+            out[name] = reduce(Column.__add__, used, out[name])
+    joined = aggregated.join(counts, KEYS, "left")
+    return joined.select(*KEYS, *[out[c].alias(c) if c in out else F.col(c) for c in columns])
 
 
 def slot_aggregates(kind: str, rows: Column | None = None) -> list[Column]:
@@ -142,7 +168,7 @@ def slot_aggregates(kind: str, rows: Column | None = None) -> list[Column]:
 def summary_features(decoded: DataFrame) -> DataFrame:
     """Member-year claim count, distinct counts and decoded-value statistics."""
     aggregated = decoded.groupBy(*KEYS).agg(*regular_summary_aggregates())
-    return _with_distinct_counts(aggregated, decoded, SUMMARY_FEATURES)
+    return _with_distinct_counts(aggregated, distinct_counts(decoded), SUMMARY_FEATURES)
 
 
 def slot_features(claims: DataFrame, kind: str) -> DataFrame:
@@ -152,10 +178,11 @@ def slot_features(claims: DataFrame, kind: str) -> DataFrame:
 
 def member_year_features(decoded: DataFrame) -> DataFrame:
     """All 115 member-year claim features, wide, in their published order:
-    one aggregation for the 108 counts and statistics, joined to the seven
-    distinct counts."""
+    one aggregation for the 108 counts and statistics, joined to counts of the
+    distinct values that it has no slot for."""
     aggregated = decoded.groupBy(*KEYS).agg(*regular_aggregates())
-    return _with_distinct_counts(aggregated, decoded, CLAIM_FEATURES)
+    counts = values_without_slot(decoded).distinct().groupBy(*KEYS).agg(*distinct_count_aggregates())
+    return _with_distinct_counts(aggregated, counts, CLAIM_FEATURES, slots=True)
 
 
 def incremental_member_year_features(decoded: DataFrame) -> DataFrame:

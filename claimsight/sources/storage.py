@@ -108,6 +108,10 @@ def save_bucketed(df: DataFrame, name: str, path: str, keys: list[str], buckets:
     Tables with the same keys and number of buckets join and group on these
     keys without a shuffle. The number defaults to the session's shuffle
     partitions. An earlier table of that name is replaced.
+
+    Don't group or deduplicate a union of such tables as it is: Spark 4.1 then
+    leaves out the shuffle that this needs, and equal keys stay apart. Join
+    them instead.
     """
     spark = df.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
