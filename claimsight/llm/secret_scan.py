@@ -13,6 +13,8 @@ digits carry fewer bits than random letters and digits.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "entropy"]
 
 WINDOW = 20
+# Long strings are taken in pieces that each start so many windows.
+PIECE = 256
 
 # Character classes in order of preference, and the entropy in bits that a
 # window of 20 characters must reach. Strings of letters only are words.
@@ -43,38 +47,45 @@ ALLOWED = (
 )
 
 
-def _term(count: Column) -> Column:
-    """count * log2(count), 0 for no occurrence."""
-    return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
-
-
 def _occurrences(text: Column, char: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, char, F.lit("")))
 
 
 def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits, of any ``window`` characters of
-    ``text`` in a row; of all characters if there are fewer."""
+    ``text`` in a row; of all characters if there are fewer.
+
+    Spark finds a character by counting from the start of its string, so a long
+    string is cut into pieces first, each with the end of its last window. That
+    keeps the time in proportion to the length.
+    """
+    overlapping = rf"(?s)(?=(.{{1,{PIECE + window - 1}}})).{{1,{PIECE}}}"
+    pieces = F.regexp_extract_all(text, F.lit(overlapping), F.lit(1))
+    whole = F.filter(pieces, lambda p, i: (i == 0) | (F.length(p) >= window))
+    return F.array_max(F.transform(whole, lambda p: _highest_in_piece(p, window)))
+
+
+def _highest_in_piece(text: Column, window: int) -> Column:
+    # What one more occurrence of a character, after n others, adds to the sum
+    # of n * log2(n) over a window's characters.
+    terms = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
+    adds = F.array(*[F.lit(b - a) for a, b in zip(terms, terms[1:])])
 
     def step(state: Column, at: Column) -> Column:
         # The characters that stay while the window moves up to position at.
         rest = F.substring(text, F.greatest(at - window + 1, F.lit(1)), F.least(at - 1, F.lit(window - 1)))
         enters = F.substring(text, at, F.lit(1))
-        leaves = F.when(at > window, F.substring(text, at - window, F.lit(1))).otherwise(F.lit(""))
-        gone, come = _occurrences(rest, leaves), _occurrences(rest, enters)
-        total = (
-            state["total"]
-            - F.when(at > window, _term(gone + 1) - _term(gone)).otherwise(F.lit(0.0))
-            + _term(come + 1)
-            - _term(come)
-        )
-        lowest = F.when(at > window, F.least(state["lowest"], total)).otherwise(total)
-        return F.struct(total.alias("total"), lowest.alias("lowest"))
+        leaves = F.substring(text, at - window, F.lit(1))
+        come = F.get(adds, _occurrences(rest, enters))
+        gone = F.when(at > window, F.get(adds, _occurrences(rest, leaves))).otherwise(F.lit(0.0))
+        lowest = F.when(at > window, F.least(state["lowest"], state["total"])).otherwise(state["lowest"])
+        return F.struct((state["total"] - gone + come).alias("total"), lowest.alias("lowest"))
 
     size = F.least(F.length(text), F.lit(window))
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("lowest"))
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(float("inf")).alias("lowest"))
     return F.aggregate(
-        F.sequence(F.lit(1), F.length(text)), start, step, lambda s: F.log2(size) - s["lowest"] / size
+        F.sequence(F.lit(1), F.length(text)), start, step,
+        lambda s: F.log2(size) - F.least(s["lowest"], s["total"]) / size,
     )
 
 
