@@ -6,7 +6,8 @@ least a quarter of the window's. Each of 32 hash functions is a band of one
 row: the notice is retrieved where any least value of the window is its own,
 which fails with a probability under 0.75^32, or 1 in 10,000. What is retrieved
 is then checked exactly: the share of the notice's word pairs that the window
-contains.
+contains. Licenses with almost the same wording differ in a few telling words,
+such as a version or "ShareAlike"; these must all agree.
 """
 
 from __future__ import annotations
@@ -23,8 +24,14 @@ from claimsight.llm.words import PUNCTUATION, mix, text_words, word_blocks
 BANDS = 32
 CONTAINMENT = 0.8
 
+# Words by which licenses of one family differ. Versions differ in digits.
+TELLING_WORDS = (
+    "noncommercial", "nc", "sharealike", "sa", "noderivatives", "noderivs", "nd", "lesser", "affero", "lgpl", "agpl", "gpl",
+)
+DIGITS = tuple("0123456789")
+
 _GPL_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
     "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
     "any later version."
 )
@@ -39,6 +46,16 @@ def _short(*names: str) -> tuple[str, ...]:
     return tuple(text.format(name) for name in names for text in ("under the {}", "License: {}"))
 
 
+def _creative_commons(name: str, short: str) -> tuple[str, ...]:
+    return (
+        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"Creative Commons {name} 4.0 International",
+        f"Licensed under CC {short} 4.0.",
+        *_short(f"CC {short} 4.0"),
+        f"SPDX-License-Identifier: CC-{short}-4.0",
+    )
+
+
 # Texts by which a license is recognised: short notices, standard file headers
 # and the opening grant or conditions of full license texts.
 NOTICES: dict[str, tuple[str, ...]] = {
@@ -66,7 +83,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
         *_short("GPL-3.0", "GPLv3"),
         "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
         "SPDX-License-Identifier: GPL-3.0",
-        _GPL_HEADER.format("General Public", 3),
+        _GPL_HEADER.format("program", "General Public", 3),
     ),
     "GPL-2.0": (
         "This program is licensed under the GNU General Public License, version 2.",
@@ -74,21 +91,30 @@ NOTICES: dict[str, tuple[str, ...]] = {
         *_short("GPL-2.0", "GPLv2"),
         "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
         "SPDX-License-Identifier: GPL-2.0",
-        _GPL_HEADER.format("General Public", 2),
+        _GPL_HEADER.format("program", "General Public", 2),
     ),
     "LGPL-3.0": (
         "Licensed under the GNU Lesser General Public License, version 3.",
         *_short("LGPL-3.0", "LGPLv3"),
         "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
         "SPDX-License-Identifier: LGPL-3.0",
-        _GPL_HEADER.format("Lesser General Public", 3),
+        _GPL_HEADER.format("program", "Lesser General Public", 3),
+        _GPL_HEADER.format("library", "Lesser General Public", 3),
+    ),
+    "LGPL-2.1": (
+        "Licensed under the GNU Lesser General Public License, version 2.1.",
+        *_short("LGPL-2.1", "LGPLv2.1"),
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+        "SPDX-License-Identifier: LGPL-2.1",
+        _GPL_HEADER.format("program", "Lesser General Public", 2.1),
+        _GPL_HEADER.format("library", "Lesser General Public", 2.1),
     ),
     "AGPL-3.0": (
         "Licensed under the GNU Affero General Public License, version 3.",
         *_short("AGPL-3.0", "AGPLv3"),
         "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
         "SPDX-License-Identifier: AGPL-3.0",
-        _GPL_HEADER.format("Affero General Public", 3),
+        _GPL_HEADER.format("program", "Affero General Public", 3),
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -96,6 +122,20 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "Mozilla Public License Version 2.0",
         "SPDX-License-Identifier: MPL-2.0",
     ),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0",
+        *_short("Eclipse Public License 2.0", "Eclipse Public License v2.0", "EPL-2.0"),
+        "Eclipse Public License - v 2.0",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        *_short("ISC License"),
+        "License: ISC",
+        "SPDX-License-Identifier: ISC",
+    ),
     "BSD": (
         "Use of this source code is governed by a BSD-style license.",
         *_short("BSD License", "BSD 2-Clause", "BSD 3-Clause"),
@@ -104,16 +144,12 @@ NOTICES: dict[str, tuple[str, ...]] = {
         "SPDX-License-Identifier: BSD-3-Clause",
         _BSD_CONDITIONS,
     ),
-    "CC-BY-4.0": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        *_short("CC BY 4.0"),
-        "SPDX-License-Identifier: CC-BY-4.0",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
-    ),
+    "CC-BY-4.0": _creative_commons("Attribution", "BY"),
+    "CC-BY-SA-4.0": _creative_commons("Attribution-ShareAlike", "BY-SA"),
+    "CC-BY-ND-4.0": _creative_commons("Attribution-NoDerivatives", "BY-ND"),
+    "CC-BY-NC-4.0": _creative_commons("Attribution-NonCommercial", "BY-NC"),
+    "CC-BY-NC-SA-4.0": _creative_commons("Attribution-NonCommercial-ShareAlike", "BY-NC-SA"),
+    "CC-BY-NC-ND-4.0": _creative_commons("Attribution-NonCommercial-NoDerivatives", "BY-NC-ND"),
     "CC0-1.0": (
         "To the extent possible under law, the author has waived all copyright and related rights.",
         *_short("CC0 1.0"),
@@ -174,6 +210,20 @@ def places(pairs: np.ndarray, own: np.ndarray, containment: float) -> Iterator[t
         found = [(at, k) for at, k in found if not best[0] <= at <= best[1]]
 
 
+def telling(words: np.ndarray) -> tuple[frozenset, frozenset]:
+    """The telling words and the digits among some words, as hashes."""
+    return tuple(
+        frozenset(words[np.isin(words, text_words(" ".join(kind), PUNCTUATION))].tolist()) for kind in (TELLING_WORDS, DIGITS)
+    )
+
+
+def same_license(words: np.ndarray, own: tuple[frozenset, frozenset]) -> bool:
+    """Whether a stretch of text has the telling words ``own`` of a notice. A
+    notice without digits stands for every version."""
+    found = telling(words)
+    return found[0] == own[0] and (not own[1] or found[1] == own[1])
+
+
 def _scan(notices: dict[str, tuple[str, ...]], containment: float):
     by_half: dict[int, list] = {}
     for name, text in ((name, text) for name, texts in notices.items() for text in texts):
@@ -181,7 +231,7 @@ def _scan(notices: dict[str, tuple[str, ...]], containment: float):
         if len(words) > 1:
             pairs = word_pairs(words)
             by_half.setdefault(half_window(len(words)), []).append(
-                (name, np.unique(pairs), _least(pairs, np.array([0]))[:, 0])
+                (name, np.unique(pairs), _least(pairs, np.array([0]))[:, 0], telling(words))
             )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,12 +260,14 @@ def _scan(notices: dict[str, tuple[str, ...]], containment: float):
                     paired = np.append(text_of[1:] == text_of[:-1], False)
                     following = np.append(least[:, 1:], least[:, -1:], axis=1)
                     least = np.where(paired, np.minimum(least, following), least)
-                    for name, own, values in among:
+                    for name, own, values, must in among:
                         for w in np.flatnonzero((least == values[:, None]).any(axis=0)):
                             text, start = text_of[w], starts[w]
                             end = min(start + 2 * half, block.offsets[text + 1])
                             origin = int(start - block.offsets[text])
                             for share, first, last in places(pairs[start : end - 1], own, containment):
+                                if not same_license(block.hashes[start + first : start + last + 2], must):
+                                    continue
                                 rows.add((block.first + int(text), name, origin + first, origin + last + 2, share, len(own)))
             rows = without_overlaps(rows)
             ids = batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64()))
