@@ -150,11 +150,11 @@ _CLOSE = "CASE Year " + " ".join(
     f"WHEN '{label}' THEN TIMESTAMPTZ '{cal + 1}-04-01 00:00:00+00'"
     for label, cal in SERVICE_YEAR_CALENDAR.items()
 ) + " END"
-_LATE = f"coalesce(received_at >= {_CLOSE}, false)"
+LATE_SQL = f"coalesce(received_at >= {_CLOSE}, false)"
 
-LATE_CLAIMS_BY_YEAR_SQL = f"""SELECT Year, count(*) AS claim_lines, count(*) FILTER (WHERE {_LATE}) AS late_lines,
-       count(*) FILTER (WHERE {_LATE}) / count(*) AS late_share,
-       count(DISTINCT MemberID) FILTER (WHERE {_LATE}) AS member_years_late
+LATE_CLAIMS_BY_YEAR_SQL = f"""SELECT Year, count(*) AS claim_lines, count(*) FILTER (WHERE {LATE_SQL}) AS late_lines,
+       count(*) FILTER (WHERE {LATE_SQL}) / count(*) AS late_share,
+       count(DISTINCT MemberID) FILTER (WHERE {LATE_SQL}) AS member_years_late
 FROM claims GROUP BY Year"""
 
 
@@ -171,7 +171,7 @@ def _restatement_sql() -> str:
 
     differs = " OR ".join(cmp(n) for n in CLAIM_FEATURES)
     return f"""WITH {decoded},
-on_time_lines AS (SELECT * FROM decoded WHERE NOT {_LATE}),
+on_time_lines AS (SELECT * FROM decoded WHERE NOT {LATE_SQL}),
 {full}, {on_time}
 SELECT a.Year, count(*) AS member_years,
        count(*) FILTER (WHERE b.MemberID IS NOT NULL AND ({differs})) AS restated,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.functions.maps import feature_map, widen
+from claimsight.functions.maps import feature_map
 from claimsight.operators.claims import (
     decode_claims,
     member_year_features as claim_member_year_features,
@@ -42,7 +42,6 @@ from claimsight.specs import (
     LAB_FEATURES,
     MATRIX_FEATURES,
     MODEL_FEATURES,
-    SPINE_COLUMNS,
 )
 
 # --------------------------------------------------------------------------
@@ -146,14 +145,15 @@ def save_member_year_features_table(
 # The feature matrix
 
 
-def matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 143-column matrix from the raw tables, not yet persisted."""
+def matrix_wide(spark: SparkSession, data_dir: str, staged: bool = True) -> DataFrame:
+    """The 143-column matrix from the raw tables, not yet persisted. Reports
+    that read it once do without staged copies of the facts."""
     return assemble_matrix(
         inputs.spine(spark, data_dir),
         inputs.demographics(spark, data_dir),
-        claim_features_wide(spark, data_dir),
-        drug_features(inputs.staged_drug_counts(spark, data_dir)),
-        lab_features(inputs.staged_lab_counts(spark, data_dir)),
+        claim_member_year_features(inputs.decoded_claims(spark, data_dir, staged)),
+        drug_features(inputs.staged_drug_counts(spark, data_dir, staged)),
+        lab_features(inputs.staged_lab_counts(spark, data_dir, staged)),
     )
 
 
@@ -202,8 +202,9 @@ def training_rows_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matrix_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matrix rows in total, for training and for scoring."""
-    return row_counts(matrix_wide(spark, data_dir).select("trainset"))
+    """Matrix rows in total, for training and for scoring. The matrix has one
+    row per spine row, so counting reads the outcome tables only."""
+    return row_counts(inputs.spine(spark, data_dir))
 
 
 def training_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +229,7 @@ def member_year_claims_next_year_days(spark: SparkSession, data_dir: str) -> Dat
 def feature_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL count, minimum, maximum and mean of each of the 139 model features,
     all from one aggregation pass over the matrix."""
-    wide = matrix_wide(spark, data_dir)
+    wide = matrix_wide(spark, data_dir, staged=False)
     total = F.count(F.lit(1))
     stats = []
     for name in MODEL_FEATURES:
@@ -250,7 +251,7 @@ def member_year_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature year and model feature: rows, NULLs, NULL share and mean,
     to spot shift between the training years and the scoring year. One
     aggregation per year over the matrix, unpivoted afterwards."""
-    wide = matrix_wide(spark, data_dir)
+    wide = matrix_wide(spark, data_dir, staged=False)
     total = F.count(F.lit(1))
     stats = [
         F.struct(
@@ -298,17 +299,6 @@ def label_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def matrix_from_export(df: DataFrame) -> DataFrame:
-    """Wide rows of a matrix export back in map form."""
-    return df.select(*SPINE_COLUMNS, feature_map(MATRIX_FEATURES).alias("features"))
-
-
-def widen_matrix(df: DataFrame) -> DataFrame:
-    """Map-form matrix rows laid out wide again (143 columns)."""
-    return widen(df, "features", MATRIX_FEATURES, SPINE_COLUMNS)
-
-
-
 # --------------------------------------------------------------------------
 # Reference SQL over the raw tables, stating what the jobs above return.
 

@@ -62,7 +62,7 @@ def distribution_shift(rows: DataFrame, features: list[str], side: str) -> DataF
 def feature_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shift of each model feature between the training years and the year to
     be scored."""
-    shift = distribution_shift(matrix_wide(spark, data_dir), MODEL_FEATURES, "trainset")
+    shift = distribution_shift(matrix_wide(spark, data_dir, staged=False), MODEL_FEATURES, "trainset")
     return shift.withColumnsRenamed({"ones": "training_values", "zeros": "scoring_values"})
 
 

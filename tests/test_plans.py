@@ -52,3 +52,13 @@ def test_stream_features_keep_state_in_the_state_store(spark):
     df = incremental_member_year_features(decode_claims(type_claims(stream)))
     text = df._jdf.queryExecution().analyzed().toString()
     assert "Deduplicate" in text and "Aggregate" in text
+
+
+def test_counting_matrix_rows_reads_no_claims(spark):
+    plan = _plan(features.matrix_row_counts(spark, SMALL))
+    assert "days_y2" in plan and "claims" not in plan
+
+
+def test_claims_are_scanned_once_per_identifier(spark):
+    claims = decode_claims(inputs.typed_claims(spark, SMALL))
+    assert _plan(member_year_features(claims)).count("FileScan") == 5
