@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from claimsight.llm.words import PUNCTUATION, word_blocks
 
-# At most this many labelled documents are learned from, and at most this many
-# words get a weight: those whose share among toxic documents stands out most.
+# At most this many labelled documents are learned from.
 LABELLED_DOCUMENTS = 20_000
-WORDS = 256
+# A word gets a weight if its share among toxic texts is this many standard
+# deviations above that among others.
 LEAST_DEVIATIONS = 5.0
 # Expected severity from which a document counts as toxic.
 TOXIC_SEVERITY = 0.5
@@ -35,7 +35,8 @@ def distinct_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _words_of(ids: np.ndarray):
-    """The distinct words of the documents in ``ids``, a row each."""
+    """The distinct words of the documents in ``ids``, a row each. Documents
+    with the same words have the same ``content``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,31 +48,35 @@ def _words_of(ids: np.ndarray):
             found = [w for _, w in distinct_words(rows["text"].combine_chunks())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(rows["doc_id"].to_numpy(), [len(w) for w in found])),
+                 pa.array(np.repeat([w.sum(dtype=np.uint64) for w in found], [len(w) for w in found]).view(np.int64)),
                  pa.array(np.concatenate(found).view(np.int64))],
-                ["doc_id", "word"],
+                ["doc_id", "content", "word"],
             )
 
     return run
 
 
-def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, ridge: float = 1e-4):
-    """Weights and ascending thresholds for rows ``x`` with grades 0 to
-    ``grades`` - 1, by gradient descent on the mean negative log likelihood."""
-    n, m = x.shape
+def fit_ordinal(
+    rows: np.ndarray, features: np.ndarray, m: int, grade: np.ndarray, grades: int, steps: int = 400, ridge: float = 1e-4
+):
+    """Weights of ``m`` features and ascending thresholds for rows with grades 0
+    to ``grades`` - 1, by gradient descent on the mean negative log likelihood.
+    Row ``rows[i]`` has feature ``features[i]``; all others are 0."""
+    n = len(grade)
     weights, first, gaps = np.zeros(m), np.array([1.0]), np.zeros(max(grades - 2, 0))
     moment = np.zeros(m + grades - 1)
     scale = np.zeros_like(moment)
     levels = np.arange(grades - 1)
     for step in range(1, steps + 1):
         thresholds = first + np.concatenate([[0.0], np.cumsum(np.exp(gaps))])
-        above = 1 / (1 + np.exp(np.clip(thresholds - (x @ weights)[:, None], -30, 30)))
+        above = 1 / (1 + np.exp(np.clip(thresholds - np.bincount(rows, weights[features], n)[:, None], -30, 30)))
         edged = np.concatenate([np.ones((n, 1)), above, np.zeros((n, 1))], axis=1)
         chance = np.maximum(edged[np.arange(n), grade] - edged[np.arange(n), grade + 1], 1e-12)
         slope = above * (1 - above)
         # Raising threshold k makes grade k likelier and grade k + 1 less so.
         pull = slope * ((levels == grade[:, None]).astype(float) - (levels + 1 == grade[:, None])) / chance[:, None]
         by_threshold = -pull.sum(axis=0) / n
-        by_weight = x.T @ pull.sum(axis=1) / n + ridge * weights
+        by_weight = np.bincount(features, pull.sum(axis=1)[rows], m) / n + ridge * weights
         tails = np.cumsum(by_threshold[::-1])[::-1]
         gradient = np.concatenate([by_weight, tails[:1], tails[1:] * np.exp(gaps)])
         moment = 0.9 * moment + 0.1 * gradient
@@ -85,17 +90,20 @@ def expected_severity(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return (1 / (1 + np.exp(np.clip(thresholds - score[:, None], -30, 30)))).sum(axis=1)
 
 
-def telling_words(words: DataFrame, toxic: int, clean: int) -> np.ndarray:
-    """Words held by a far larger share of toxic documents than of others;
-    ``words`` has one row per document and word with its label ``toxic``."""
+def telling_words(words: DataFrame) -> np.ndarray:
+    """Words held by a far larger share of toxic texts than of others. ``words``
+    has a row per document and word with its label ``toxic``; documents with
+    the same ``content`` count as one."""
+    texts = words.groupBy("content").agg(F.max("toxic").alias("toxic"))
+    toxic, clean = (n or 0 for n in texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first())
     a, b = F.col("a") / max(toxic, 1), F.col("b") / max(clean, 1)
     share = (F.col("a") + F.col("b")) / max(toxic + clean, 1)
     spread = F.sqrt(share * (1 - share) * (1 / max(toxic, 1) + 1 / max(clean, 1)))
     rows = (
-        words.groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
+        words.groupBy("content", "word").agg(F.max("toxic").alias("toxic"))
+        .groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
         .where("a >= 3").withColumn("deviations", (a - b) / F.greatest(spread, F.lit(1e-12)))
-        .where(F.col("deviations") >= LEAST_DEVIATIONS)
-        .orderBy(F.desc("deviations"), "word").limit(WORDS).select("word").collect()
+        .where(F.col("deviations") >= LEAST_DEVIATIONS).select("word").collect()
     )
     return np.array(sorted(r[0] for r in rows), np.int64)
 
@@ -117,18 +125,17 @@ def fit_severity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUME
     ids = np.array([r[0] for r in rows], np.int64)
     toxic = np.array([r[1] for r in rows], np.int64)
     known = F.broadcast(spark.createDataFrame([(r[0], r[1]) for r in rows], "doc_id long, toxic int"))
-    held = _texts(docs).mapInArrow(_words_of(ids), "doc_id long, word long")
-    words = telling_words(held.distinct().join(known, "doc_id"), int(toxic.sum()), int((1 - toxic).sum()))
+    held = _texts(docs).mapInArrow(_words_of(ids), "doc_id long, content long, word long")
+    words = telling_words(held.join(known, "doc_id"))
     if not len(words):
         return words, np.zeros(0), np.array([np.inf])
     telling = F.broadcast(spark.createDataFrame([(int(w),) for w in words], "word long"))
-    cells = held.join(telling, "word").distinct().toPandas()
+    cells = held.join(telling, "word").select("doc_id", "word").distinct().toPandas()
     order = np.argsort(ids)
-    x = np.zeros((len(ids), len(words)), np.float32)
-    x[order[np.searchsorted(ids[order], cells["doc_id"])], np.searchsorted(words, cells["word"])] = 1
-    many = x.sum(axis=1) > np.median(x[toxic == 1].sum(axis=1))
-    grade = toxic + (toxic & many)
-    return words, *fit_ordinal(x, grade, max(int(grade.max()) + 1, 2))
+    row = order[np.searchsorted(ids[order], cells["doc_id"])]
+    held_words = np.bincount(row, minlength=len(ids))
+    grade = toxic + (toxic & (held_words > np.median(held_words[toxic == 1])))
+    return words, *fit_ordinal(row, np.searchsorted(words, cells["word"]), len(words), grade, max(int(grade.max()) + 1, 2))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
