@@ -2,9 +2,15 @@
 
 Two generative models of hashed n-grams are counted, one over documents known
 to be good (the target), one over all documents (raw). A document's log ratio
-of the two says how much likelier good text makes it. Adding Gumbel noise to
-the log ratios and taking the k largest draws k documents in proportion to
-those ratios, without replacement.
+of the two, per n-gram, says how much likelier good text makes it than any text.
+Sums over whole texts would grow with their length and leave nothing to chance.
+
+Labelled documents tell where good text begins on that scale and how sharply,
+which turns a log ratio into the chance that the document is good: its weight.
+Adding Gumbel noise to the logarithms of the weights and taking the k largest
+draws k documents in proportion to their weights, without replacement. Good
+documents weigh about the same, so a small sample is a fair one of them all, not
+the k most typical; others are drawn as rarely as their weight says.
 
 An n-gram is four bytes in a row, which sees symbols and capitals that don't
 belong, or a word with the one before it, told apart only by whether both are
@@ -32,6 +38,8 @@ SLOTS = BUCKETS + 2
 # At most this many labelled documents are learned from. Those labelled good
 # make up the target.
 LABELLED_DOCUMENTS = 50_000
+# The chance that a label is wrong, as far as the labels themselves can't tell.
+DOUBT = 1e-6
 
 
 def gram_slots(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -81,9 +89,9 @@ def _score(ratios: np.ndarray):
             scores = np.zeros(batch.num_rows)
             for first, slots, spans, words in gram_slots(batch.column("text")):
                 sums = np.concatenate([[0.0], np.cumsum(ratios[slots])])
-                scores[first : first + words.shape[1]] = (
-                    sums[spans[1]] - sums[spans[0]] + ratios[BUCKETS:] @ words
-                )
+                total = sums[spans[1]] - sums[spans[0]] + ratios[BUCKETS:] @ words
+                grams = spans[1] - spans[0] + words.sum(axis=0)
+                scores[first : first + words.shape[1]] = total / np.maximum(grams, 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores)], ["doc_id", "log_ratio"]
             )
@@ -124,9 +132,27 @@ def dividing_ratio(log_ratio: np.ndarray, good: np.ndarray) -> float:
     return float("-inf") if best == 0 else float("inf")
 
 
-def importance(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> tuple[DataFrame, float]:
-    """(doc_id, log_ratio) of every document, and the log ratio that best
-    divides good documents from others.
+def steepness(log_ratio: np.ndarray, good: np.ndarray, line: float) -> float:
+    """How fast the log odds of good text rise with the log ratio, counted from
+    ``line``: the logistic fit to labelled documents. Labels are trusted but for
+    ``DOUBT``, so a clean division has a finite slope too. 0 where only one class
+    is known."""
+    if not np.isfinite(line):
+        return 0.0
+    beyond, target = log_ratio - line, np.where(good, 1 - DOUBT, DOUBT)
+    low, high = 0.0, 1e6
+    for _ in range(60):
+        slope = (low + high) / 2
+        chance = 1 / (1 + np.exp(-np.clip(slope * beyond, -500, 500)))
+        low, high = (low, slope) if beyond @ (chance - target) > 0 else (slope, high)
+    return low
+
+
+def importance(
+    docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS
+) -> tuple[DataFrame, float, float]:
+    """(doc_id, log_ratio) of every document, the log ratio that best divides
+    good documents from others, and how sharply it does.
 
     ``labels`` has doc_id and quality, 1 for good and 0 for others. Beyond
     ``most`` of them a fixed pseudo-random choice is taken. Without any, all
@@ -150,24 +176,31 @@ def importance(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENT
     scores = spark.read.parquet(path)
     known = spark.createDataFrame([(r[0], r[1] == 1) for r in chosen], "doc_id long, good boolean")
     seen = scores.join(F.broadcast(known), "doc_id").select("log_ratio", "good").toPandas()
-    return scores, dividing_ratio(seen["log_ratio"].to_numpy(float), seen["good"].to_numpy(bool))
+    log_ratio, good = seen["log_ratio"].to_numpy(float), seen["good"].to_numpy(bool)
+    line = dividing_ratio(log_ratio, good)
+    return scores, line, steepness(log_ratio, good, line)
 
 
 def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 17) -> DataFrame:
-    """A sample of ``k`` documents drawn by importance: doc_id, log_ratio, rank.
+    """A sample of ``k`` documents drawn by importance: doc_id, log_ratio (per
+    n-gram), rank.
 
     By default k is the number of documents on the good side of the log ratio
-    that best divides the labelled ones, so clean text stays and the rest goes.
+    that best divides the labelled ones, so clean text stays and the rest goes,
+    but for the few near that line, where chance decides.
     The noise of a document depends on ``seed`` and its doc_id alone; equal
     keys rank by doc_id. A null or empty text has log ratio 0. Rows without a
     doc_id are never drawn; rows that repeat one count each. An empty table
     gives an empty sample. Other columns of ``docs`` are not read.
     """
-    scores, lowest = importance(docs, labels)
+    scores, line, slope = importance(docs, labels)
     if k is None:
-        k = scores.where(F.col("log_ratio") >= lowest).count()
+        k = scores.where(F.col("log_ratio") >= line).count()
+    odds = F.lit(slope) * (F.col("log_ratio") - line) if slope else F.lit(0.0)
+    # The logarithm of 1 / (1 + exp(-odds)), also where the exponential overflows.
+    weight = F.least(odds, F.lit(0.0)) - F.log1p(F.exp(-F.abs(odds)))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) / F.lit(2.0**53)
-    keyed = scores.withColumn("key", F.col("log_ratio") - F.log(-F.log(uniform)))
+    keyed = scores.withColumn("key", weight - F.log(-F.log(uniform)))
     path = fresh_path(docs.sparkSession, "quality", "ranked")
     ranked = global_rank(keyed, [F.desc("key"), F.asc("doc_id")], "rank", path)
     return ranked.where(F.col("rank") <= k).select("doc_id", "log_ratio", "rank")
