@@ -32,8 +32,8 @@ END = np.uint64(0)
 # Tokens that a task handles at a time, and training tokens in a range of keys.
 TOKENS_AT_ONCE = 1 << 20
 RANGE_TOKENS = 1 << 22
-# Word ids in one file of statistics by word.
-IDS_PER_FILE = 1 << 20
+# Word ids in one file of statistics by word, which one task adds up.
+IDS_PER_FILE = 1 << 16
 BYTES_PER_TOKEN = 6
 
 PACKED = "kind int, at long, keys binary, counts binary"
@@ -140,7 +140,7 @@ def _write_words(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, rows in groups(batches, "at"):
             keys, counts = _unpacked(rows, np.uint64)
-            _save(folder, f"words-{at}", keys=keys, counts=counts)
+            _save(folder, f"words-{at}", keys=keys, counts=counts, before=np.cumsum(counts) - counts)
             yield pa.RecordBatch.from_pydict({"at": [int(at)], "types": [len(keys)], "tokens": [int(counts.sum())]})
 
     return run
@@ -170,8 +170,7 @@ class Vocabulary:
             if at not in self.sizes:
                 continue
             if at not in self.files:
-                n = _load(self.folder, f"words-{at}", "counts")
-                self.files[at] = _load(self.folder, f"words-{at}", "keys"), n, np.cumsum(n) - n
+                self.files[at] = tuple(_load(self.folder, f"words-{at}", key) for key in ("keys", "counts", "before"))
             keys, n, sums = self.files[at]
             place = np.minimum(np.searchsorted(keys, hashes[a:b]), len(keys) - 1)
             hit = keys[place] == hashes[a:b]
@@ -222,28 +221,42 @@ def _write_pairs(folder: str):
     return run
 
 
+def added_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Kind, file number and dense sums of each task's packed parts. A part is
+    added when it arrives, so memory follows the file, not the parts."""
+    sizes = {PAIRS: 5, CONTEXTS: 3 * IDS_PER_FILE, WORDS: IDS_PER_FILE}
+    current, table = None, None
+    for batch in batches:
+        for task, keys, counts in zip(*(batch.column(c) for c in ("task", "keys", "counts"))):
+            task = task.as_py()
+            kind, at = task % 3, task // 3 - 1
+            if task != current:
+                if table is not None:
+                    yield current % 3, current // 3 - 1, table
+                current, table = task, np.zeros(sizes[kind], np.int64)
+            # The keys of one part are distinct.
+            keys = np.frombuffer(keys.as_buffer(), np.int64) - max(at, 0) * sizes[kind]
+            table[keys] += np.frombuffer(counts.as_buffer(), np.uint32)
+    if table is not None:
+        yield current % 3, current // 3 - 1, table
+
+
 def _write_statistics(folder: str):
     """Writes dense arrays by word id. Returns how many pairs occur 1 to 4
     times (kind PAIRS), and how many words end that many different pairs, with
     the total of such pairs at 0 and of words that end three or more at 5."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task, rows in groups(batches, "task"):
-            kind, at = task % 3, task // 3 - 1
-            keys, counts = _unpacked(rows, np.int64)
+        for kind, at, counts in added_parts(batches):
             if kind == CONTEXTS:
-                table = np.zeros(3 * IDS_PER_FILE, np.uint32)
-                table[keys - at * 3 * IDS_PER_FILE] = counts
-                _save(folder, f"contexts-{at}", begins=table.reshape(-1, 3))
+                _save(folder, f"contexts-{at}", begins=counts.astype(np.uint32).reshape(-1, 3))
                 continue
             if kind == WORDS:
-                table = np.zeros(IDS_PER_FILE, np.uint32)
-                table[keys - at * IDS_PER_FILE] = counts
-                _save(folder, f"contexts-{at}", ends=table)
+                _save(folder, f"contexts-{at}", ends=counts.astype(np.uint32))
                 few = np.bincount(np.minimum(counts, 5), minlength=6)
-                keys, counts = np.arange(6), np.array([counts.sum(), *few[1:5], few[3:].sum()])
+                counts = np.array([counts.sum(), *few[1:5], few[3:].sum()])
             yield pa.RecordBatch.from_pydict(
-                {"kind": pa.array([int(kind)] * len(keys), pa.int32()), "n": keys.tolist(), "count": counts.tolist()}
+                {"kind": pa.array([kind] * len(counts), pa.int32()), "n": np.arange(len(counts)), "count": counts}
             )
 
     return run
