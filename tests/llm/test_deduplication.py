@@ -61,6 +61,16 @@ def brute_force(rows, words):
     return {i: (len(sets[i]), find(i), find(i) == i) for i in sets}
 
 
+def test_near_filter_keeps_the_first_of_each_group(make_docs, odd_rows, prose):
+    rows = odd_rows + [(100 + i, prose(80, i // 3) + " end" * (i % 3)) for i in range(30)]
+    docs = make_docs(rows)
+    kept = near_dedup.drop_near_duplicates(docs)
+    first = {i for i, (_, _, stays) in brute_force(rows, 5).items() if stays}
+    assert kept.columns == docs.columns
+    # Rows without a doc_id stay, and so do all rows of a doc_id that stays.
+    assert Counter(r.doc_id for r in kept.collect()) == Counter(i for i, _ in rows if i is None or i in first)
+
+
 def test_near_groups_match_brute_force(make_docs, odd_rows, prose, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_MEMBERS", 16)
     rows = list(odd_rows)
