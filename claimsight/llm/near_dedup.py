@@ -155,17 +155,6 @@ def _sets(words: int):
     return run
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the pairs whose signatures allow for similar sets."""
-    for batch in batches:
-        if batch.num_rows:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-                for c in ("left_bits", "right_bits")
-            )
-            yield batch.select(["a", "b"]).filter(pa.array(estimates(left, right) >= LOWEST_ESTIMATE))
-
-
 def _confirm(percent: int):
     """Keeps the pairs whose full sets are alike."""
 
@@ -284,17 +273,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = PERCENT, tex
         .join(classes.select("id", "bits"), "id"),
         "sets",
     )
-
-    def with_both(pairs: DataFrame, column: str, left: str, right: str) -> DataFrame:
-        """``pairs`` with a column of ``sets`` for each side."""
-        for side, name in (("a", left), ("b", right)):
-            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col(column).alias(name)).hint("merge"), side)
-        return pairs
-
-    # Signatures travel first, full sets only for the pairs that these leave.
-    likely = with_both(pairs, "bits", "left_bits", "right_bits").mapInArrow(_likely, "a long, b long")
-    near = with_both(likely, "shingles", "left", "right").select("a", "b", "left", "right")
-    links = written(near.mapInArrow(_confirm(percent), "a long, b long"), "links")
+    near = pairs.join(
+        sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"), F.col("bits").alias("left_bits")), "a"
+    ).join(
+        sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"), F.col("bits").alias("right_bits")), "b"
+    )
+    links = written(near.select("a", "b", "left", "right").mapInArrow(_confirm(percent), "a long, b long"), "links")
     found = written(components(links), "components")
 
     # In bands whose members aren't in one component yet, compare those outside
