@@ -187,7 +187,8 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int
 
     By default k is the number of documents on the good side of the log ratio
     that best divides the labelled ones, so clean text stays and the rest goes,
-    but for the few near that line, where chance decides.
+    but for a few: where others near that line are drawn, good documents with
+    the least noise give way, wherever they lie above it.
     The noise of a document depends on ``seed`` and its doc_id alone; equal
     keys rank by doc_id. A null or empty text has log ratio 0. Rows without a
     doc_id are never drawn; rows that repeat one count each. An empty table
