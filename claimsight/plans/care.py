@@ -1,4 +1,5 @@
-"""Jobs for care managers: one record per member, and how conditions progress."""
+"""Jobs for care managers: one record per member, how conditions progress, and
+where prescriptions were interrupted."""
 
 from __future__ import annotations
 
@@ -7,12 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsight.functions.text import dsfs_months
 from claimsight.operators.codes import describe_codes
 from claimsight.operators.counts import drug_features, lab_features
 from claimsight.plans import inputs, sqlparts
-from claimsight.specs import DRUG_COUNT_CAP, LAB_COUNT_CAP, SERVICE_YEARS
+from claimsight.specs import DRUG_COUNT_CAP, DSFS_BANDS, LAB_COUNT_CAP, SERVICE_YEARS
 
 KEYS = ["MemberID", "Year"]
+INPATIENT = "Inpatient Hospital"
 
 CONDITIONS = "array<struct<code: string, description: string, claim_lines: bigint>>"
 # What the sources know of a member-year. Each source fills its own columns.
@@ -133,6 +136,43 @@ def condition_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def prescription_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without prescriptions between two months with some, per member and
+    service year: first and last month, their number, and the member's claim
+    lines meanwhile, inpatient ones among them.
+
+    Months are those since the member's first claim; rows without one are left
+    out. Claims are counted per member, year and month before they meet the gaps.
+    """
+    month = dsfs_months("DSFS")
+    # Neighbours in the sorted months of a year lie around a gap if others fit between.
+    months = F.array_sort(F.collect_set(month))
+    gaps = (
+        inputs.raw(spark, data_dir, "drug_count")
+        .groupBy(*KEYS)
+        .agg(months.alias("months"))
+        .select(*KEYS, "months", F.posexplode("months").alias("place", "before"))
+        .withColumn("after", F.get("months", F.col("place") + 1))
+        .where("after > before + 1")
+        .select(*KEYS, (F.col("before") + 1).alias("first_month"), (F.col("after") - 1).alias("last_month"))
+    )
+    care = (
+        inputs.raw(spark, data_dir, "claims")
+        .groupBy(*KEYS, month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("PlaceSvc") == INPATIENT).alias("inpatient"))
+    )
+    meanwhile = F.col("month").between(F.col("first_month"), F.col("last_month"))
+    return (
+        gaps.join(care, KEYS, "left")
+        .groupBy(*KEYS, "first_month", "last_month")
+        .agg(*[F.sum(F.when(meanwhile, F.col(c)).otherwise(0)).alias(c) for c in ("lines", "inpatient")])
+        .select(
+            *KEYS, "first_month", "last_month", (F.col("last_month") - F.col("first_month") + 1).alias("gap_months"),
+            F.col("lines").alias("claim_lines"), F.col("inpatient").alias("inpatient_lines"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL over the raw tables, stating what the jobs above return.
 
@@ -180,3 +220,16 @@ SELECT from_year, code_from, code_to, f.members AS members_from, x.members AS me
        (x.members / f.members) / (t.members / n.members) AS lift
 FROM n_both x JOIN n_before f USING (from_year) JOIN n_after t USING (from_year) JOIN n USING (from_year)
 WHERE f.code = code_from AND t.code = code_to"""
+
+
+PRESCRIPTION_GAPS_SQL = f"""WITH m AS (
+  SELECT DISTINCT MemberID, Year, {sqlparts.bands('DSFS', DSFS_BANDS)} AS month FROM drug_count),
+steps AS (
+  SELECT MemberID, Year, month, lead(month) OVER (PARTITION BY MemberID, Year ORDER BY month) AS after
+  FROM m WHERE month IS NOT NULL),
+gaps AS (SELECT MemberID, Year, month + 1 AS first_month, after - 1 AS last_month FROM steps WHERE after > month + 1),
+c AS (SELECT MemberID, Year, PlaceSvc, {sqlparts.bands('DSFS', DSFS_BANDS)} AS month FROM claims)
+SELECT g.MemberID, g.Year, first_month, last_month, last_month - first_month + 1 AS gap_months,
+       count(month) AS claim_lines, count(*) FILTER (WHERE PlaceSvc = '{INPATIENT}') AS inpatient_lines
+FROM gaps g LEFT JOIN c ON c.MemberID = g.MemberID AND c.Year = g.Year AND month BETWEEN first_month AND last_month
+GROUP BY ALL"""

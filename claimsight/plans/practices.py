@@ -1,8 +1,9 @@
-"""How practices grow and shrink, and whom physicians' members see."""
+"""How practices grow and shrink, whom physicians' members see, and who bills
+more of a procedure than others do."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsight.plans import inputs
@@ -60,6 +61,40 @@ def pcp_provider_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def provider_procedure_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service year, provider and procedure that it billed: its lines, the
+    lines to be expected if it billed as all providers do in the same
+    specialties and places of service, and their ratio.
+
+    Lines are counted once per provider, specialty, place and procedure; the
+    usual shares and each provider's mix of places are sums of these counts.
+    NULL is a value like any other in specialty, place and procedure.
+    """
+    place = ["Specialty", "PlaceSvc"]
+    lines = F.sum("lines")
+    counted = (
+        inputs.raw(spark, data_dir, "claims")
+        .where(F.col("ProviderID").isNotNull())
+        .groupBy("Year", "ProviderID", *place, "ProcedureGroup")
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    billed = counted.groupBy("Year", "ProviderID", "ProcedureGroup").agg(lines.alias("claim_lines"))
+    mix = counted.groupBy("Year", "ProviderID", *place).agg(lines.alias("there"))
+    # These rows no longer name a provider, so a window holds one per procedure.
+    everyone = F.sum("lines").over(Window.partitionBy("Year", *place))
+    usual = counted.groupBy("Year", *place, "ProcedureGroup").agg(lines.alias("lines"))
+    shares = usual.withColumn("share", F.col("lines") / everyone)
+    same = "p.Year = s.Year and p.ProcedureGroup <=> s.ProcedureGroup and p.Specialty <=> s.Specialty and p.PlaceSvc <=> s.PlaceSvc"
+    return (
+        billed.join(mix, ["Year", "ProviderID"])
+        .alias("p")
+        .join(shares.alias("s"), F.expr(same))
+        .groupBy("p.Year", "ProviderID", "p.ProcedureGroup", "claim_lines")
+        .agg(F.sum(F.col("there") * F.col("share")).alias("expected_lines"))
+        .withColumn("ratio", F.col("claim_lines") / F.col("expected_lines"))
+    )
+
+
 # --------------------------------------------------------------------------
 # Reference SQL over the raw tables, stating what the jobs above return.
 
@@ -77,3 +112,16 @@ PCP_PROVIDER_REFERRALS_SQL = """WITH panels AS (
 SELECT Year, PCP, ProviderID, count(*) AS claim_lines, count(DISTINCT MemberID) AS members,
        count(DISTINCT MemberID) / any_value(panel) AS panel_share
 FROM claims JOIN panels USING (Year, PCP) WHERE ProviderID IS NOT NULL GROUP BY Year, PCP, ProviderID"""
+
+PROVIDER_PROCEDURE_EXCESS_SQL = """WITH c AS (SELECT * FROM claims WHERE ProviderID IS NOT NULL),
+shares AS (
+  SELECT Year, Specialty, PlaceSvc, ProcedureGroup, count(*) / sum(count(*)) OVER (PARTITION BY Year, Specialty, PlaceSvc) AS share
+  FROM c GROUP BY Year, Specialty, PlaceSvc, ProcedureGroup),
+expected AS (
+  SELECT c.Year, ProviderID, s.ProcedureGroup, sum(share) AS expected_lines
+  FROM c JOIN shares s ON c.Year = s.Year AND c.Specialty IS NOT DISTINCT FROM s.Specialty
+    AND c.PlaceSvc IS NOT DISTINCT FROM s.PlaceSvc GROUP BY ALL),
+billed AS (SELECT Year, ProviderID, ProcedureGroup, count(*) AS claim_lines FROM c GROUP BY ALL)
+SELECT b.Year, b.ProviderID, b.ProcedureGroup, claim_lines, expected_lines, claim_lines / expected_lines AS ratio
+FROM billed b JOIN expected e ON b.Year = e.Year AND b.ProviderID = e.ProviderID
+  AND b.ProcedureGroup IS NOT DISTINCT FROM e.ProcedureGroup"""
