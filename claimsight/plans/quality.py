@@ -122,9 +122,13 @@ def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim lines identical in all 15 columns (NULL equal to NULL) delivered
     at least twice, with the number of copies."""
-    claims = inputs.raw(spark, data_dir, "claims")
+    claims = inputs.raw(spark, data_dir, "claims").withColumn("_digest", F.xxhash64(*CLAIMS_COLUMNS))
+    # Nearly every line is unique, so whole lines are held for comparison only
+    # where a digest repeats.
+    repeated = claims.groupBy("_digest").agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
     return (
-        claims.groupBy(*CLAIMS_COLUMNS)
+        claims.join(repeated, "_digest", "left_semi")
+        .groupBy(*CLAIMS_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )

@@ -11,7 +11,7 @@ from claimsight.operators.claims import (
     member_year_features,
     type_claims,
 )
-from claimsight.plans import features, inputs, reports
+from claimsight.plans import features, inputs, quality, reports
 from claimsight.specs import CLAIMS_SCHEMA
 
 from comparing import data_dir
@@ -62,3 +62,8 @@ def test_counting_matrix_rows_reads_no_claims(spark):
 def test_claims_are_scanned_once_per_identifier(spark):
     claims = decode_claims(inputs.typed_claims(spark, SMALL))
     assert _plan(member_year_features(claims)).count("FileScan") == 5
+
+
+def test_unique_claim_lines_are_not_held_for_comparison(spark):
+    plan = _plan(quality.duplicate_claim_lines(spark, SMALL))
+    assert "LeftSemi" in plan and "keys=[_digest" in plan
