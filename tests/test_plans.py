@@ -11,6 +11,7 @@ from claimsight.operators.claims import (
     member_year_features,
     type_claims,
 )
+from claimsight.operators.merge import merge_keyed, read_keyed
 from claimsight.plans import features, inputs, quality, reports
 from claimsight.specs import CLAIMS_SCHEMA
 
@@ -67,3 +68,14 @@ def test_claims_are_scanned_once_per_identifier(spark):
 def test_unique_claim_lines_are_not_held_for_comparison(spark):
     plan = _plan(quality.duplicate_claim_lines(spark, SMALL))
     assert "LeftSemi" in plan and "keys=[_digest" in plan
+
+
+def test_rows_of_a_keyed_table_are_not_sorted_when_read(spark, tmp_path):
+    rows = spark.range(4).select("id", F.create_map(F.lit("a"), "id").alias("features"))
+    table = str(tmp_path / "keyed")
+    merge_keyed(rows, table)
+    merge_keyed(rows.where("id = 1").withColumn("features", F.create_map(F.lit("a"), F.lit(9).cast("bigint"))), table)
+    newest = read_keyed(spark, table, ["id"])
+    plan = _plan(newest)
+    assert "Sort" not in plan and "max_by" not in plan
+    assert sorted((r["id"], r["features"]["a"]) for r in newest.collect()) == [(0, 0), (1, 9), (2, 2), (3, 3)]
