@@ -81,7 +81,8 @@ def load_csv_delivery(spark: SparkSession, csv_dir: str) -> DataFrame:
         read_table(spark, csv_dir, name, "csv").write.parquet(path)
         counts.append(column_counts(spark.read.schema(schema).parquet(path), name))
     path = table_path(folder, COUNTS)
-    reduce(DataFrame.unionByName, counts).coalesce(1).write.parquet(path)
+    # The tables are counted in tasks of their own; only the counts meet in one.
+    reduce(DataFrame.unionByName, counts).repartition(1).write.parquet(path)
     return spark.read.parquet(path)
 
 
