@@ -53,6 +53,8 @@ def test_stream_features_keep_state_in_the_state_store(spark):
     df = incremental_member_year_features(decode_claims(type_claims(stream)))
     text = df._jdf.queryExecution().analyzed().toString()
     assert "Deduplicate" in text and "Aggregate" in text
+    # The lines, three identifiers, and unusual values of all categories.
+    assert text.count("StreamingRelation") == 5
 
 
 def test_counting_matrix_rows_reads_no_claims(spark):
